@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import date_from_key
 from ..functions.money import MONEY, prorate, times_rounded
+from ..session import materialize
 from .relational import latest_per_key
 from .scan import forward_fill, prefix_min, prefix_sum
 
@@ -293,8 +294,7 @@ def fill_redemptions(lots: DataFrame, reds: DataFrame) -> DataFrame:
               .select(POS, "day", "s_cum"))
     reds = (reds.join(supply, [POS, "day"])
             .withColumn("gap", F.col("s_cum") - F.col("d_end")))
-    reds = prefix_min(reds, [POS], "day", order, "gap", "m_incl")
-    reds = prefix_min(reds, [POS], "day", order, "gap", "m_excl", inclusive=False)
+    reds = prefix_min(reds, [POS], "day", order, "gap", "m_incl", "m_excl")
     z = F.lit(0)
     return (reds
             .withColumn("f_end", F.col("d_end") + F.least(z, F.col("m_incl")))
@@ -316,8 +316,8 @@ def match_fifo(lots: DataFrame, reds: DataFrame,
     """
     lot_order = [F.col("regdate"), F.col("oricserialno"), F.col("tano")]
     lots = prefix_sum(lots, [POS], "regdate", lot_order, "avail", "c_end")
-    lots = lots.withColumn("c_start", F.col("c_end") - F.col("avail"))
-    reds = fill_redemptions(lots, reds)
+    lots = materialize(lots.withColumn("c_start", F.col("c_end") - F.col("avail")))
+    reds = materialize(fill_redemptions(lots, reds))
 
     lot_fields = [c for c in lots.columns if c != POS]
     red_fields = [c for c in reds.columns if c != POS]
@@ -338,7 +338,7 @@ def match_fifo(lots: DataFrame, reds: DataFrame,
               .filter(F.col("taken") > 0)
               .withColumn("left", (F.col("lot.c_end") - end).cast(MONEY))
               .select(POS, "lot", "red", "taken", "left"))
-    return slices, reds
+    return materialize(slices), reds
 
 
 def split_cost_free(slices: DataFrame) -> DataFrame:

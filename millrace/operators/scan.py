@@ -59,20 +59,23 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], bucket: str,
 
 def prefix_min(df: DataFrame, keys: Sequence[str], bucket: str,
                order: Sequence[Column | str], value: Column | str, out: str,
-               inclusive: bool = True) -> DataFrame:
-    """Add ``out``: the minimum of ``value`` over earlier rows of the key.
-
-    Null when there is no earlier row (``inclusive=False`` on the first row).
+               out_exclusive: str | None = None) -> DataFrame:
+    """Add ``out``: the minimum of ``value`` over rows of the key up to and
+    including this one; and, when ``out_exclusive`` is given, over the rows
+    strictly before it (null on the first row). One carry serves both.
     """
     v = F.col(value) if isinstance(value, str) else value
     totals = df.groupBy(*keys, bucket).agg(F.min(v).alias("_bucket_min"))
     carry = totals.select(
         *keys, bucket,
         F.min("_bucket_min").over(_bucket_frame(keys, bucket)).alias(_CARRY))
-    inner = F.min(v).over(_frame(keys, bucket, order, inclusive))
-    return (_with_carry(df, keys, bucket, carry)
-            .withColumn(out, F.least(F.col(_CARRY), inner))
-            .drop(_CARRY))
+    out_df = (_with_carry(df, keys, bucket, carry)
+              .withColumn(out, F.least(F.col(_CARRY), F.min(v).over(
+                  _frame(keys, bucket, order, True)))))
+    if out_exclusive:
+        out_df = out_df.withColumn(out_exclusive, F.least(F.col(_CARRY), F.min(v).over(
+            _frame(keys, bucket, order, False))))
+    return out_df.drop(_CARRY)
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], bucket: str,
