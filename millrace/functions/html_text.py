@@ -119,7 +119,7 @@ def extract(html, body_tag, body_attr, body_value, body_mode, title_rule,
     element of each title tag in order (error when one is missing). Newlines
     inside a title are removed.
     """
-    tags = list(title_tags or [])
+    tags = [] if title_tags is None else list(title_tags)
     selectors = [(body_tag, body_attr, body_value)] + [(t, None, None) for t in tags]
     found = select_texts(html, selectors)
     body = found[0]

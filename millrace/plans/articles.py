@@ -148,8 +148,10 @@ def walk_sites(pages: DataFrame, rules: DataFrame, seeds: DataFrame) -> DataFram
     sites, listing -> article for listing sites.
 
     Each level is an equi-join of resolved link URLs (visited once) with the
-    latest fetch of each URL. Returns (site, kind, url, page_id, status,
-    from_page_id); page_id is null for links never fetched.
+    latest fetch of each URL. A link is followed when it passes the site's
+    keep rule or stays on the page's own host (so off-site advertising is
+    left out). Returns (site, kind, url, page_id, status, from_page_id);
+    page_id is null for links never fetched.
     """
     current = _latest_pages(pages)
     by_url = current.select("url", "page_id", "status")
@@ -164,7 +166,12 @@ def walk_sites(pages: DataFrame, rules: DataFrame, seeds: DataFrame) -> DataFram
     def follow(level: DataFrame) -> DataFrame:
         ok = level.filter("status = 200").select("page_id")
         src = current.join(ok, "page_id", "left_semi")
-        links = (A.extract_links(src, rules).filter("kept")
+        host = F.parse_url(F.col("resolved"), F.lit("HOST"))
+        page_host = F.parse_url(F.col("url"), F.lit("HOST"))
+        links = (A.extract_links(src.select("page_id", "site", "url", "status", "html"),
+                                 rules)
+                 .join(src.select("page_id", "url"), "page_id")
+                 .filter(F.col("kept") | (host == page_host))
                  .groupBy("site", F.col("resolved").alias("url"))
                  .agg(F.min("page_id").alias("from_page_id")))
         return (links.join(by_url, "url", "left")
@@ -196,14 +203,19 @@ ARTICLE_COLUMNS = ["source", "content", "public_time", "url", "title", "author",
                    "crawl_time", "html_size"]
 
 
-def extract_article_fields(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """All fields of article pages with the list of failed field codes."""
+def extract_article_fields(pages: DataFrame, rules: DataFrame,
+                           listings: DataFrame | None = None) -> DataFrame:
+    """All fields of article pages with the list of failed field codes.
+
+    ``listings`` holds the stored pages whose JSON listings give publish time
+    and author to listing sites' articles (default: ``pages`` itself).
+    """
     text = A.extract_page_text(pages, rules).select(
         "page_id", "title", "content", "title_failed", "content_failed")
     timed = A.publish_times(pages, rules)
     html_time = timed.select("page_id", "public_time")
     html_author = A.bylines(timed).withColumnRenamed("error_code", "author_error")
-    listed = A.explode_json_listing(pages).select(
+    listed = A.explode_json_listing(pages if listings is None else listings).select(
         "url", F.col("published").alias("listed_time"),
         F.col("author").alias("listed_author"))
     r = rules.select("site", "source", "time_style")
@@ -239,7 +251,8 @@ def _walked_articles(spark, root, until):
     walk = walk_sites(pages, rules, _seeds(spark, root, until))
     ids = walk.filter((F.col("kind") == "article") & (F.col("status") == 200)) \
         .select("page_id").distinct()
-    return extract_article_fields(pages.join(ids, "page_id", "left_semi"), rules)
+    return extract_article_fields(pages.join(ids, "page_id", "left_semi"), rules,
+                                  listings=pages)
 
 
 def articles_from_fields(fields: DataFrame) -> DataFrame:
@@ -323,8 +336,9 @@ def article_sentiment_model(spark: SparkSession, root: str, until=UNTIL,
     """Learn article polarity from text with a logistic regression.
 
     Labels come from the lexicon score of each article (positive when the
-    weighted positive words outweigh the negative ones); features are hashed
-    Han character pairs, so the model also scores words outside the lexicon.
+    weighted positive words outweigh the negative ones); features are TF-IDF
+    weighted, hashed overlapping character pairs, so the model also scores
+    pairs outside the lexicon.
     Trained on 80% of the labelled articles; the rest is held out. Returns
     every article with its split, lexicon label and predicted probability.
     """
@@ -337,7 +351,7 @@ def article_sentiment_model(spark: SparkSession, root: str, until=UNTIL,
     mood = E.score_sentiment(arts, scan_table(spark, root, "sentiment_words"),
                              "content", "data_id")
     data = (arts.join(mood, "data_id")
-            .withColumn("tokens", E.tokens("content", E.HAN_PAIRS))
+            .withColumn("tokens", E.char_bigrams("content"))
             .withColumn("label", F.when(F.col("polarity") > 0, 1.0)
                         .when(F.col("polarity") < 0, 0.0))
             .withColumn("split", F.when(F.rand(seed) < 0.8, "train")
