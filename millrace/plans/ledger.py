@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger as L
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.sinks import append_table, overwrite_table, publish_via_staging
 from ..sources.tables import scan_table
 
@@ -396,17 +396,44 @@ class Backfill:
                             f"R{_d(day).strftime('%Y%m%d')}", self.run_ts)
         return self.publish(rolled)
 
-    def load_chunk(self, lo: dt.date, hi: dt.date, eligible: DataFrame) -> None:
-        batch = L.trades_in_window(eligible, lo, hi)
-        if batch.isEmpty():
+    def snapshot(self, ledger: DataFrame, hi: dt.date) -> DataFrame:
+        """The registrar's ledger as it stood after the chunk ending ``hi``.
+
+        Versions made after ``hi`` are left out and versions they closed are
+        open again; other registrars' rows are untouched.
+        """
+        mine = F.col("tano") == self.tano
+        later = mine & (F.col("effective_from") > F.lit(hi))
+        reopen = (mine & (F.col("effective_to") > F.lit(hi))
+                  & (F.col("effective_to") != F.lit(L.OPEN_END)))
+        return (ledger.filter(~later)
+                .withColumn("effective_to", F.when(reopen, F.lit(L.OPEN_END))
+                            .otherwise(F.col("effective_to"))))
+
+    def replay(self, todo: list[tuple[dt.date, dt.date]], eligible: DataFrame) -> None:
+        """Load the chunks in ``todo`` and publish the ledger after each one.
+
+        The chunks are matched in one distributed pass onto the current
+        ledger (loading them one by one gives the same versions), then the
+        state after each chunk is published in date order and recorded, so an
+        interrupted run resumes at the first unrecorded chunk.
+        """
+        batch = L.trades_in_window(eligible, todo[0][0], todo[-1][1])
+        result = L.apply_trades(self.current(),
+                                L.classify_trades(L.dedupe_deliveries(batch)),
+                                self.run_ts)
+        final = materialize(result.ledger)
+        day = L.date_from_key("sk_confirmdate")
+        chunk_of = F.lit(None).cast("date")
+        for lo, hi in todo:
+            chunk_of = F.when((F.col("_day") >= F.lit(lo)) & (F.col("_day") <= F.lit(hi)),
+                              F.lit(lo)).otherwise(chunk_of)
+        days = batch.select("tano", "cserialno", day.alias("_day")).distinct()
+        append_table(result.unfilled().join(days, ["tano", "cserialno"])
+                     .withColumn("chunk_start", chunk_of).drop("_day"), self.unfilled)
+        for lo, hi in todo:
+            self.publish(self.snapshot(final, hi))
             self._mark(lo, hi)
-            return
-        c = L.classify_trades(L.dedupe_deliveries(batch))
-        result = L.apply_trades(self.current(), c, self.run_ts)
-        self.publish(result.ledger)
-        append_table(result.unfilled().withColumn("chunk_start", F.lit(lo)),
-                     self.unfilled)
-        self._mark(lo, hi)
 
     def _mark(self, lo, hi) -> None:
         row = self.spark.createDataFrame([(self.tano, lo, hi)],
@@ -431,11 +458,10 @@ class Backfill:
         it, as an interrupted run would.
         """
         self.roll_back_from(self.start)
-        eligible = self.eligible()
-        for lo, hi in chunks(self.start, self.end, self.chunk_days):
-            if stop_before is not None and hi >= _d(stop_before):
-                break
-            self.load_chunk(lo, hi, eligible)
+        todo = [c for c in chunks(self.start, self.end, self.chunk_days)
+                if stop_before is None or c[1] < _d(stop_before)]
+        if todo:
+            self.replay(todo, self.eligible())
         return self.current()
 
     def resume(self) -> DataFrame:
@@ -453,9 +479,7 @@ class Backfill:
         restart = todo[0][0]
         if L.needs_reload(self.current(), self.tano, restart).first().needs_reload:
             self.roll_back_from(restart)
-        eligible = self.eligible()
-        for lo, hi in todo:
-            self.load_chunk(lo, hi, eligible)
+        self.replay(todo, self.eligible())
         return self.current()
 
 
