@@ -77,7 +77,7 @@ def _near(one: np.ndarray, others: np.ndarray, distance: int) -> np.ndarray:
     differ = one ^ others
     shared = (differ.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
     near = shared >= BYTES - distance
-    near[near] = np.bitwise_count(differ[near]) <= distance
+    near[near] = np.bitwise_count(differ[near].view(np.uint64)) <= distance
     return near
 
 
