@@ -48,8 +48,3 @@ def prorate(part, whole, amount) -> Column:
 def times_rounded(qty, price) -> Column:
     """``qty * price`` rounded half-up to 2 places (the product is exact)."""
     return F.round(as_col(qty) * as_col(price), 2).cast(MONEY)
-
-
-def zero_if_null(c) -> Column:
-    """Null numeric inputs count as 0 in the ledger rules."""
-    return F.coalesce(as_col(c), F.lit(0).cast(MONEY))

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import as_col
 from ..functions.html_text import extract
-from .relational import broadcast_if_small
 
 # HTTP status and processing-stage codes to audit status numbers and labels.
 FETCH_STATUS = {200: (1, "200_SUCCESS"), 403: (2, "403_Forbidden"),
@@ -173,8 +172,8 @@ def extract_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
     its last '/'). ``kept``: no ``link_keep`` rule, or the link (after the
     drop) starts with it.
     """
-    r = broadcast_if_small(rules.select("site", "link_cut", "link_drop",
-                                        "link_keep"))
+    r = rules.select("site", "link_cut", "link_drop",
+                     "link_keep")
     hrefs = F.regexp_extract_all("html", F.lit(ANCHOR_HREF), 1)
     links = (pages.filter((F.col("status") == 200) & (F.col("site") != "metro"))
              .select("page_id", "site", "url",
@@ -241,9 +240,9 @@ def publish_times(pages: DataFrame, rules: DataFrame) -> DataFrame:
     Adds ``public_time``, ``error_code`` (8 when nothing matches or the date
     is impossible) and ``time_match`` (the matched text, for the byline).
     """
-    r = broadcast_if_small(rules.select("site", "source", "time_style",
-                                        "byline_rule", "byline_start",
-                                        "byline_end"))
+    r = rules.select("site", "source", "time_style",
+                     "byline_rule", "byline_start",
+                     "byline_end")
     p = (pages.filter(F.col("status") == 200).join(r, "site")
          .filter(F.col("time_style") != "epoch")
          .withColumn("time_match", _time_match(F.col("html"), F.col("time_style"))))
@@ -339,9 +338,9 @@ def _page_text(html: pd.Series, tag: pd.Series, attr: pd.Series,
 
 def extract_page_text(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Title and body text of each fetched page by its site's selectors."""
-    r = broadcast_if_small(rules.select("site", "body_tag", "body_attr",
-                                        "body_value", "body_mode", "title_rule",
-                                        "title_tags"))
+    r = rules.select("site", "body_tag", "body_attr",
+                     "body_value", "body_mode", "title_rule",
+                     "title_tags")
     t = _page_text("html", "body_tag", "body_attr", "body_value", "body_mode",
                    "title_rule", "title_tags")
     return (pages.filter(F.col("status") == 200).join(r, "site")

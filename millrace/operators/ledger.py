@@ -27,14 +27,16 @@ Python loop:
 
 Position ``K`` is (sk_fundaccount, agencyno, sk_tradeaccount, bk_fundcode,
 sharetype); its parts may be null and nulls compare equal, so the position is
-carried as one struct column. A lot is identified by (tano, oricserialno).
+carried as one struct column, with its registrar where lots are matched. A lot is identified by (tano, oricserialno).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,6 +110,12 @@ def position(df: DataFrame) -> DataFrame:
     return df.withColumn(POS, F.struct(*K))
 
 
+def holding(df: DataFrame) -> DataFrame:
+    """Attach the key lots and redemptions are matched on: the position within
+    its registrar, since a registrar's redemptions only take its own lots."""
+    return df.withColumn(POS, F.struct("tano", *K))
+
+
 def ledger_schema() -> T.StructType:
     from ..sources.tables import SCHEMAS
     trade = {f.name: f.dataType for f in SCHEMAS["fund_trades"].fields}
@@ -253,7 +261,7 @@ def opening_versions(classified: DataFrame, run_ts) -> DataFrame:
 
 def _lots_for_matching(open_versions: DataFrame) -> DataFrame:
     """Open versions (shares > 0) as matching input with their running state."""
-    return (position(open_versions)
+    return (holding(open_versions)
             .filter(F.col("shares") > 0)
             .select(POS, *LOT, "regdate",
                     F.col("shares").alias("avail"),
@@ -265,7 +273,7 @@ def _lots_for_matching(open_versions: DataFrame) -> DataFrame:
 
 
 def _redemptions(classified: DataFrame) -> DataFrame:
-    return (position(classified.filter(F.col("kind") == REDEMPTION))
+    return (holding(classified.filter(F.col("kind") == REDEMPTION))
             .select(POS, "tano", "cserialno",
                     F.col("confirm_date").alias("day"),
                     _shares0().alias("q"),
@@ -517,7 +525,6 @@ def build_ledger(classified: DataFrame, run_ts,
 
 
 def apply_trades(ledger: DataFrame, classified: DataFrame, run_ts,
-                 touched_hint_rows: int = 2_000_000,
                  bucket_shares: int = BUCKET_SHARES) -> LoadResult:
     """One incremental load of ``classified`` trades onto ``ledger``.
 
@@ -526,10 +533,8 @@ def apply_trades(ledger: DataFrame, classified: DataFrame, run_ts,
     Touched lots get new versions and their open version is closed on the
     day of the first new one.
     """
-    traded = position(classified).select(POS).distinct()
-    if traded.count() <= touched_hint_rows:
-        traded = F.broadcast(traded)
-    keyed = position(ledger)
+    traded = holding(classified).select(POS).distinct()
+    keyed = holding(ledger)
     untouched = keyed.join(traded, POS, "left_anti").drop(POS)
     touched = keyed.join(traded, POS, "left_semi").drop(POS)
     carried = touched.filter((F.col("effective_to") == F.lit(OPEN_END))
@@ -664,49 +669,40 @@ def group_by_position(trades: DataFrame) -> DataFrame:
             .withColumn("n_trades", F.size("trades").cast("long")))
 
 
-def requeue_matches(carried_lots: DataFrame, batch_lots: DataFrame,
-                    reds: DataFrame) -> DataFrame:
+def requeue_matches(lots: DataFrame, reds: DataFrame) -> DataFrame:
     """Legacy in-batch matching: a partly used lot goes to the back of the queue.
 
-    The queue of each position starts with its open lots ordered by (regdate,
-    serial); redemptions are taken in serial order, each from the queue head.
-    This order is inherently sequential per position, so each position's
-    batch is handled by one ``applyInPandas`` call; the batch bounds its size.
+    ``lots`` (pos, tano, oricserialno, regdate, avail) start in the order of
+    (regdate, serial); ``reds`` (pos, tano, cserialno, q) are taken in serial
+    order, each from the queue head. Every step depends on the one before it,
+    so a position is handled by one ``applyInPandas`` call. Only positions with
+    redemptions in the batch get there.
     """
-    lots = (position(carried_lots.unionByName(batch_lots))
-            .select(F.col(POS).cast("string").alias("_pos_key"), POS, *LOT,
-                    "regdate", "avail"))
-    reds = (position(reds).select(F.col(POS).cast("string").alias("_pos_key"),
-                                  POS, "tano", "cserialno", "q"))
-    out_schema = ("tano string, cserialno string, oricserialno string, "
-                  "taken decimal(18,2), left decimal(18,2)")
-
-    def run(lot_pdf, red_pdf):
-        import decimal
-        import pandas as pd
+    lots = lots.join(reds.select(POS).distinct(), POS, "left_semi")
+    key = F.to_json(POS, {"ignoreNullFields": "false"}).alias("key")
+    lots = lots.select(key, "tano", "oricserialno", "regdate", "avail")
+    reds = reds.select(key, "tano", "cserialno", "q")
+    names = ["tano", "cserialno", "oricserialno", "taken", "left"]
+
+    def run(lot_pdf: pd.DataFrame, red_pdf: pd.DataFrame) -> pd.DataFrame:
+        queue = deque([r.oricserialno, r.avail] for r in
+                      lot_pdf.sort_values(["regdate", "oricserialno"]).itertuples())
         rows = []
-        if len(red_pdf) == 0 or len(lot_pdf) == 0:
-            return pd.DataFrame(rows, columns=["tano", "cserialno", "oricserialno",
-                                               "taken", "left"])
-        queue = [[r.tano, r.oricserialno, decimal.Decimal(r.avail)]
-                 for r in lot_pdf.sort_values(["regdate", "oricserialno", "tano"])
-                 .itertuples()]
-        for red in red_pdf.sort_values(["cserialno", "tano"]).itertuples():
-            need = decimal.Decimal(red.q)
+        for red in red_pdf.sort_values("cserialno").itertuples():
+            need = red.q
             while need > 0 and queue:
-                lot = queue.pop(0)
-                take = min(need, lot[2])
-                lot[2] -= take
+                lot = queue.popleft()
+                take = min(need, lot[1])
+                lot[1] -= take
                 need -= take
-                if take > 0:
-                    rows.append((red.tano, red.cserialno, lot[1], take, lot[2]))
-                if lot[2] > 0:
+                rows.append((red.tano, red.cserialno, lot[0], take, lot[1]))
+                if lot[1] > 0:
                     queue.append(lot)
-        return pd.DataFrame(rows, columns=["tano", "cserialno", "oricserialno",
-                                           "taken", "left"])
+        return pd.DataFrame(rows, columns=names)
 
-    return (lots.groupBy("_pos_key").cogroup(reds.groupBy("_pos_key"))
-            .applyInPandas(run, out_schema))
+    return (lots.groupBy("key").cogroup(reds.groupBy("key"))
+            .applyInPandas(run, "tano string, cserialno string, oricserialno string, "
+                                "taken decimal(18,2), left decimal(18,2)"))
 
 
 __all__: Sequence[str] = [n for n in dir() if not n.startswith("_")]

@@ -19,7 +19,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .relational import broadcast_if_small
 from .temporal import (expand_intervals, report_days, snapshot_as_of,
                        to_date, trailing_days)
 
@@ -95,41 +94,54 @@ def store_sales_7d(trailing: DataFrame, dim: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("sku_count")))
 
 
-def sizes_on_hand(stock: DataFrame, dim: DataFrame, stores: DataFrame,
+def size_segments(stock: DataFrame, dim: DataFrame, stores: DataFrame,
                   run_date, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
-    """Per active store, SKC and day: total stock and sorted sizes in stock.
+    """Per active store and SKC: total stock and sorted sizes in stock over each
+    span of days ``[first_day, end_day)`` in which neither changes.
 
-    Positive stock, the active-store filter and the SKU attributes are all
-    applied to intervals, before they are expanded to days.
+    Stock only changes where an interval begins or ends, so what depends on it
+    is worked out once per span and :func:`each_day` comes last.
     """
     lo, hi = report_days(run_date, lookback)
     keys = ["stockorg_sk", "main_size_org_code", "brand_code",
             "category_code", "big_class", "product_year", "product_quarter",
-            "gender", "product_code", "color_code", "day_date"]
-    intervals = (stock.filter(F.col("stock_qty") > 0)
-                 .join(broadcast_if_small(stores), "stockorg_sk")
-                 .join(dim, "sku_sk")
-                 # Partition the intervals (not the 460x larger day rows) by
-                 # store and SKC; the per-day aggregation below groups on a
-                 # superset of these keys and needs no further shuffle.
-                 .repartition("stockorg_sk", "product_code", "color_code"))
-    return (expand_intervals(intervals, "stock_date_begin", "stock_date_end",
-                             lo, hi)
-            .groupBy(*keys)
-            .agg(F.sum("stock_qty").alias("stock"),
-                 F.sort_array(F.collect_list("size_code")).alias("sizes")))
+            "gender", "product_code", "color_code"]
+    first = F.greatest(F.col("stock_date_begin"), F.lit(lo)).alias("first")
+    end = F.least(F.col("stock_date_end"), F.lit(hi)).alias("end")
+    spans = (stock.filter((F.col("stock_qty") > 0) & (first < end))
+             .join(stores, "stockorg_sk").join(dim, "sku_sk")
+             .groupBy(*keys)
+             .agg(F.collect_list(F.struct(first, end, "stock_qty", "size_code")).alias("_spans"))
+             .withColumn("_cuts", F.array_sort(F.array_distinct(F.concat("_spans.first",
+                                                                         "_spans.end")))))
+    live = F.filter("_spans", lambda s: (s["first"] <= F.col("first_day"))
+                    & (F.col("first_day") < s["end"]))
+    return (spans.select(*keys, "_spans", "_cuts", F.posexplode("_cuts").alias("_i", "first_day"))
+            .withColumn("end_day", F.get("_cuts", F.col("_i") + 1))
+            .withColumn("_live", live)
+            .filter(F.size("_live") > 0)
+            .select(*keys, "first_day", "end_day",
+                    F.aggregate("_live", F.lit(0).cast("long"),
+                                lambda total, s: total + s["stock_qty"]).alias("stock"),
+                    F.sort_array("_live.size_code").alias("sizes")))
+
+
+def each_day(segments: DataFrame) -> DataFrame:
+    """One row per ``day_date`` of each segment."""
+    days = F.sequence("first_day", F.date_sub("end_day", 1))
+    return segments.withColumn("day_date", F.explode(days)).drop("first_day", "end_day")
 
 
 def size_completeness(on_hand: DataFrame, rules: DataFrame) -> DataFrame:
-    """Flag each in-stock SKC and day against its core-size rule.
+    """Flag each in-stock SKC and day or segment against its core-size rule.
 
     SKCs without a rule drop out (inner join); a rule listed twice gives two
     rows. True when every required size is on hand, true for an empty rule,
     null for a null rule.
     """
     rule_keys = ["brand_code", "category_code", "gender", "main_size_org_code"]
-    r = broadcast_if_small(rules.select(*rule_keys,
-                                        F.col("size_code").alias("core_sizes")))
+    r = rules.select(*rule_keys,
+                     F.col("size_code").alias("core_sizes"))
     return (on_hand.join(r, rule_keys)
             .withColumn("is_fullsize",
                         F.cardinality(F.array_except("core_sizes", "sizes")) == 0))
@@ -201,15 +213,15 @@ def broken_size_report(skus: DataFrame, stores: DataFrame, brands: DataFrame,
     dim = dimension_as_of(skus, run_date)
     trailing = trailing_sku_sales(sales, dim, run_date, lookback, n)
     sales_g = store_sales_7d(trailing, dim)
-    on_hand = sizes_on_hand(stock, dim, active_stores(stores, run_date),
-                            run_date, lookback)
-    sizes_g = full_size_counts(size_completeness(on_hand, rules))
+    segments = size_segments(stock, dim, active_stores(stores, run_date),
+                             run_date, lookback)
+    sizes_g = full_size_counts(each_day(size_completeness(segments, rules)))
     stockout_g = stockout_counts(
         selling_out_of_stock(trailing, stock, run_date, lookback), dim)
-    names = broadcast_if_small(valid_lookup(brands, run_date,
-                                            ["brand_code", "brand_name"]))
-    mgrs = broadcast_if_small(valid_lookup(managers, run_date,
-                                           ["store_sk", "manager_org_code"]))
+    names = valid_lookup(brands, run_date,
+                         ["brand_code", "brand_name"])
+    mgrs = valid_lookup(managers, run_date,
+                        ["store_sk", "manager_org_code"])
     merged = (sales_g.join(sizes_g, GRAIN, "full")
               .join(stockout_g, GRAIN, "left")
               .join(names, "brand_code")

@@ -354,7 +354,8 @@ def article_sentiment_model(spark: SparkSession, root: str, until=UNTIL,
             .withColumn("tokens", E.char_bigrams("content"))
             .withColumn("label", F.when(F.col("polarity") > 0, 1.0)
                         .when(F.col("polarity") < 0, 0.0))
-            .withColumn("split", F.when(F.rand(seed) < 0.8, "train")
+            .withColumn("split", F.when(
+                F.pmod(F.xxhash64(F.lit(seed), "data_id"), F.lit(5)) > 0, "train")
                         .otherwise("test")))
     data = materialize(data)
     model = Pipeline(stages=[

@@ -5,20 +5,22 @@ monthly registrar load). Jobs that only *read* the ledger build it in one
 pass over all trades: loading day by day, in 31-day chunks or all at once
 gives the same versions, so the one-pass build is the cheap way to get it.
 The load jobs themselves (daily load, rollback, chunked backfill and its
-resume) run the incremental operators and publish through staging tables.
+resume) run the incremental operators and publish each result in one step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import ledger as L
 from ..session import materialize, scratch_path
-from ..sources.sinks import append_table, overwrite_table, publish_via_staging
-from ..sources.tables import scan_table
+from ..sources.published import PublishedTables
+from ..sources.tables import MONEY, scan_table
 
 RUN_TS = "2021-01-01 00:00:00"
 SPLIT_DAY = "2020-01-16"
@@ -128,13 +130,18 @@ def dividend_income_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, root: str,
-                              rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per fund and month (HyperLogLog++)."""
+                              log_entries: int = 14) -> DataFrame:
+    """Approximate distinct customers per fund and month.
+
+    A theta sketch is exact up to ``2 ** log_entries`` customers and within
+    about one percent beyond.
+    """
     t = scan_table(spark, root, "fund_trades",
                    ["bk_fundcode", "customerid", "sk_confirmdate"])
     month = F.trunc(L.date_from_key("sk_confirmdate"), "MM")
     return (t.groupBy("bk_fundcode", month.alias("month"))
-            .agg(F.approx_count_distinct("customerid", rsd).alias("customers"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customerid", log_entries))
+                 .alias("customers"),
                  F.count(F.lit(1)).alias("trades")))
 
 
@@ -193,17 +200,12 @@ def unfilled_redemptions(spark: SparkSession, root: str) -> DataFrame:
 def match_lots_requeue(spark: SparkSession, root: str, start="2019-01-02",
                        end="2019-01-31") -> DataFrame:
     """Legacy in-batch order for one batch of trades."""
-    ledger = ledger_before(spark, root, start)
-    carried = L._lots_for_matching(
-        ledger.filter(F.col("effective_to") == F.lit(L.OPEN_END))).drop(L.POS)
+    carried = ledger_before(spark, root, start).filter(
+        F.col("effective_to") == F.lit(L.OPEN_END))
     batch = L.classify_trades(L.dedupe_deliveries(
         L.trades_in_window(trades(spark, root), start, end)))
-    new = L._lots_for_matching(
-        L.opening_versions(batch, RUN_TS).filter(F.col("shares") > 0)).drop(L.POS)
-    reds = L._redemptions(batch).drop(L.POS)
-    cols = [*L.K, *L.LOT, "regdate", "avail"]
-    return L.requeue_matches(carried.select(*cols), new.select(*cols),
-                             reds.select(*L.K, "tano", "cserialno", "q"))
+    lots = carried.unionByName(L.opening_versions(batch, RUN_TS))
+    return L.requeue_matches(L._lots_for_matching(lots), L._redemptions(batch))
 
 
 # ------------------------------------------------------ ledger queries ---
@@ -305,43 +307,37 @@ def new_position_trades(spark: SparkSession, root: str,
 
 # ------------------------------------------------------------- loads ---
 
+def _published(tables: PublishedTables) -> DataFrame:
+    return tables.read("ledger", L.ledger_schema())
+
+
 def daily_load(spark: SparkSession, ledger: DataFrame, day_trades: DataFrame,
-               target: str, staging: str, run_ts=RUN_TS) -> DataFrame:
+               target: str, run_ts=RUN_TS) -> DataFrame:
     """Apply one batch of trades to ``ledger`` and publish it to ``target``."""
     c = L.classify_trades(L.dedupe_deliveries(day_trades))
-    result = L.apply_trades(ledger, c, run_ts)
-    return publish_via_staging(spark, result.ledger, staging, target)
+    tables = PublishedTables(spark, target)
+    tables.publish({"ledger": L.apply_trades(ledger, c, run_ts).ledger})
+    return _published(tables)
 
 
 def ledger_daily_load(spark: SparkSession, root: str, day=SPLIT_DAY,
                       run_ts=RUN_TS, target: str | None = None) -> DataFrame:
     """The ledger after loading one day's trades of all funds onto history."""
     d = int(_d(day).strftime("%Y%m%d"))
-    target = target or scratch_path(spark, "ledger")
-    existing = publish_via_staging(spark, ledger_before(spark, root, day),
-                                   target + "_base_staging", target + "_base")
+    existing = materialize(ledger_before(spark, root, day))
     today = trades(spark, root).filter(F.col("sk_confirmdate") == d)
-    out = daily_load(spark, existing, today, target, target + "_staging", run_ts)
-    return L.ledger_view(out)
-
-
-def rollback_table(spark: SparkSession, ledger: DataFrame, tano: str, start,
-                   target: str, staging: str, batchno: str,
-                   run_ts=RUN_TS) -> DataFrame:
-    """Roll a registrar back from ``start`` and publish the result once."""
-    rolled = L.rollback(ledger, tano, start, batchno, run_ts)
-    return publish_via_staging(spark, rolled, staging, target)
+    return L.ledger_view(daily_load(spark, existing, today,
+                                    target or scratch_path(spark, "ledger"), run_ts))
 
 
 def ledger_rollback(spark: SparkSession, root: str, tano: str = "01",
                     start=SPLIT_DAY, batchno: str = "ROLLBACK",
                     run_ts=RUN_TS, target: str | None = None) -> DataFrame:
     """The full ledger with one registrar rolled back from a date."""
-    target = target or scratch_path(spark, "ledger")
-    ledger = full_ledger(spark, root).ledger
-    out = rollback_table(spark, ledger, tano, start, target,
-                         target + "_staging", batchno, run_ts)
-    return L.ledger_view(out)
+    tables = PublishedTables(spark, target or scratch_path(spark, "ledger"))
+    tables.publish({"ledger": L.rollback(full_ledger(spark, root).ledger, tano, start,
+                                         batchno, run_ts)})
+    return L.ledger_view(_published(tables))
 
 
 def chunks(start, end, days: int = CHUNK_DAYS) -> list[tuple[dt.date, dt.date]]:
@@ -354,22 +350,26 @@ def chunks(start, end, days: int = CHUNK_DAYS) -> list[tuple[dt.date, dt.date]]:
     return out
 
 
+UNFILLED_SCHEMA = T.StructType([
+    T.StructField("tano", T.StringType()), T.StructField("cserialno", T.StringType()),
+    T.StructField("sk_fundaccount", T.LongType()), T.StructField("bk_fundcode", T.StringType()),
+    T.StructField("requested", MONEY), T.StructField("filled", MONEY),
+    T.StructField("unfilled", MONEY), T.StructField("chunk_start", T.DateType())])
+
+
 class Backfill:
     """Chunked rebuild of one registrar's ledger from its eligible trades.
 
-    ``target`` holds the published ledger, ``staging`` the copy each publish
-    goes through (kept until the next publish succeeds), ``progress`` one row
-    per published chunk and ``unfilled`` the redemption shares the holding
-    could not fill.
+    Each chunk publishes the ledger, the redemption shares the holding could
+    not fill, and the name of the run and chunk in one step, so what is
+    recorded as done is what the tables hold.
     """
 
     def __init__(self, spark: SparkSession, root: str, target: str,
                  tano: str = "01", start="2019-01-01", end="2020-12-31",
                  run_ts=RUN_TS, chunk_days: int = CHUNK_DAYS):
-        self.spark, self.root, self.target = spark, root, target
-        self.staging = target + "_staging"
-        self.progress = target + "_progress"
-        self.unfilled = target + "_unfilled"
+        self.spark, self.root = spark, root
+        self.tables = PublishedTables(spark, target)
         self.tano, self.start, self.end = tano, _d(start), _d(end)
         self.run_ts, self.chunk_days = run_ts, chunk_days
 
@@ -380,76 +380,47 @@ class Backfill:
                                                "fund_products"))
 
     def current(self) -> DataFrame:
-        """The published ledger, or an empty one before the first publish."""
-        try:
-            return self.spark.read.schema(L.ledger_schema()).parquet(self.target)
-        except Exception as exc:  # missing target: nothing published yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return L.empty_ledger(self.spark)
-            raise
-
-    def publish(self, ledger: DataFrame) -> DataFrame:
-        return publish_via_staging(self.spark, ledger, self.staging, self.target)
-
-    def roll_back_from(self, day) -> DataFrame:
+        """The published ledger, without rows before the first publish."""
+        return _published(self.tables)
+
+    def unfilled(self) -> DataFrame:
+        """Redemption shares the holding could not fill, by chunk."""
+        return self.tables.read("unfilled", UNFILLED_SCHEMA)
+
+    def roll_back_from(self, day, run: str) -> None:
+        """Remove the registrar's versions and unfilled shares from ``day`` on."""
         rolled = L.rollback(self.current(), self.tano, day,
                             f"R{_d(day).strftime('%Y%m%d')}", self.run_ts)
-        return self.publish(rolled)
+        later = (F.col("tano") == self.tano) & (F.col("chunk_start") >= F.lit(_d(day)))
+        self.tables.publish({"ledger": rolled, "unfilled": self.unfilled().filter(~later)},
+                            tano=self.tano, run=run)
+
+    def load_chunk(self, lo: dt.date, hi: dt.date) -> L.LoadResult:
+        """The ledger with the trades confirmed in ``[lo, hi]`` applied."""
+        batch = L.trades_in_window(self.eligible(), lo, hi)
+        return L.apply_trades(self.current(),
+                              L.classify_trades(L.dedupe_deliveries(batch)), self.run_ts)
+
+    def replay(self, todo: list[tuple[dt.date, dt.date]], run: str) -> DataFrame:
+        """Load and publish the chunks in ``todo`` one after the other."""
+        for lo, hi in todo:
+            result = self.load_chunk(lo, hi)
+            short = result.unfilled().withColumn("chunk_start", F.lit(lo))
+            self.tables.publish(
+                {"ledger": result.ledger, "unfilled": self.unfilled().unionByName(short)},
+                tano=self.tano, run=run, chunk=str(lo))
+        return self.current()
 
-    def snapshot(self, ledger: DataFrame, hi: dt.date) -> DataFrame:
-        """The registrar's ledger as it stood after the chunk ending ``hi``.
+    def progress(self) -> tuple[str | None, set[dt.date]]:
+        """The registrar's latest run and the chunks it has published."""
+        notes = [r.note for r in self.tables.log() if r.note.get("tano") == self.tano]
+        run = notes[-1]["run"] if notes else None
+        return run, {_d(n["chunk"]) for n in notes if n["run"] == run and "chunk" in n}
 
-        Versions made after ``hi`` are left out and versions they closed are
-        open again; other registrars' rows are untouched.
-        """
-        mine = F.col("tano") == self.tano
-        later = mine & (F.col("effective_from") > F.lit(hi))
-        reopen = (mine & (F.col("effective_to") > F.lit(hi))
-                  & (F.col("effective_to") != F.lit(L.OPEN_END)))
-        return (ledger.filter(~later)
-                .withColumn("effective_to", F.when(reopen, F.lit(L.OPEN_END))
-                            .otherwise(F.col("effective_to"))))
-
-    def replay(self, todo: list[tuple[dt.date, dt.date]], eligible: DataFrame) -> None:
-        """Load the chunks in ``todo`` and publish the ledger after each one.
-
-        The chunks are matched in one distributed pass onto the current
-        ledger (loading them one by one gives the same versions), then the
-        state after each chunk is published in date order and recorded, so an
-        interrupted run resumes at the first unrecorded chunk.
-        """
-        batch = L.trades_in_window(eligible, todo[0][0], todo[-1][1])
-        result = L.apply_trades(self.current(),
-                                L.classify_trades(L.dedupe_deliveries(batch)),
-                                self.run_ts)
-        final = materialize(result.ledger)
-        day = L.date_from_key("sk_confirmdate")
-        chunk_of = F.lit(None).cast("date")
-        for lo, hi in todo:
-            chunk_of = F.when((F.col("_day") >= F.lit(lo)) & (F.col("_day") <= F.lit(hi)),
-                              F.lit(lo)).otherwise(chunk_of)
-        days = batch.select("tano", "cserialno", day.alias("_day")).distinct()
-        append_table(result.unfilled().join(days, ["tano", "cserialno"])
-                     .withColumn("chunk_start", chunk_of).drop("_day"), self.unfilled)
-        for lo, hi in todo:
-            self.publish(self.snapshot(final, hi))
-            self._mark(lo, hi)
-
-    def _mark(self, lo, hi) -> None:
-        row = self.spark.createDataFrame([(self.tano, lo, hi)],
-                                         "tano string, chunk_start date, chunk_end date")
-        append_table(row, self.progress)
-
-    def done_chunks(self) -> set:
-        try:
-            rows = (self.spark.read.parquet(self.progress)
-                    .filter(F.col("tano") == self.tano)
-                    .select("chunk_start").collect())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
-            raise
-        return {r.chunk_start for r in rows}
+    def todo(self) -> list[tuple[dt.date, dt.date]]:
+        """Chunks the latest run has not published yet."""
+        done = self.progress()[1]
+        return [c for c in chunks(self.start, self.end, self.chunk_days) if c[0] not in done]
 
     def run(self, stop_before=None) -> DataFrame:
         """Roll back from ``start`` and load every chunk in date order.
@@ -457,30 +428,25 @@ class Backfill:
         ``stop_before`` (a date) ends the run after the chunks ending before
         it, as an interrupted run would.
         """
-        self.roll_back_from(self.start)
-        todo = [c for c in chunks(self.start, self.end, self.chunk_days)
-                if stop_before is None or c[1] < _d(stop_before)]
-        if todo:
-            self.replay(todo, self.eligible())
-        return self.current()
+        run = uuid.uuid4().hex
+        self.roll_back_from(self.start, run)
+        return self.replay([c for c in self.todo()
+                            if stop_before is None or c[1] < _d(stop_before)], run)
 
     def resume(self) -> DataFrame:
         """Finish an interrupted run so the result equals an uninterrupted one.
 
-        The first chunk without a progress row is where work restarts. If the
-        ledger already holds versions of the registrar from that chunk's start
-        (a partly written chunk), they are rolled back before replaying.
+        Work restarts at the first chunk the latest run has not published. If
+        the ledger holds versions of the registrar from that day on, they are
+        rolled back first.
         """
-        done = self.done_chunks()
-        todo = [c for c in chunks(self.start, self.end, self.chunk_days)
-                if c[0] not in done]
-        if not todo:
-            return self.current()
-        restart = todo[0][0]
-        if L.needs_reload(self.current(), self.tano, restart).first().needs_reload:
-            self.roll_back_from(restart)
-        self.replay(todo, self.eligible())
-        return self.current()
+        run, _ = self.progress()
+        if run is None:
+            return self.run()
+        todo = self.todo()
+        if todo and L.needs_reload(self.current(), self.tano, todo[0][0]).first().needs_reload:
+            self.roll_back_from(todo[0][0], run)
+        return self.replay(todo, run)
 
 
 def ledger_backfill(spark: SparkSession, root: str, tano: str = "01",
@@ -490,7 +456,3 @@ def ledger_backfill(spark: SparkSession, root: str, tano: str = "01",
     job = Backfill(spark, root, target or scratch_path(spark, "ledger"),
                    tano, start, end, run_ts)
     return L.ledger_view(job.run())
-
-
-def write_ledger(df: DataFrame, path: str) -> None:
-    overwrite_table(df.select(*L.LEDGER_COLUMNS), path)

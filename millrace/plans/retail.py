@@ -66,8 +66,8 @@ def daily_stock_levels(spark: SparkSession, root: str, run_date=RUN_DATE,
                                 run_date, lookback)
 
 
-def _on_hand(spark, root, run_date, lookback):
-    return R.sizes_on_hand(scan_table(spark, root, "stock_intervals"),
+def _segments(spark, root, run_date, lookback):
+    return R.size_segments(scan_table(spark, root, "stock_intervals"),
                            _dim(spark, root, run_date),
                            R.active_stores(scan_table(spark, root, "store_orgs"),
                                            run_date),
@@ -77,12 +77,14 @@ def _on_hand(spark, root, run_date, lookback):
 def sizes_on_hand(spark: SparkSession, root: str, run_date=RUN_DATE,
                   lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """Stock and sorted sizes per active store, SKC and day."""
-    return _on_hand(spark, root, run_date, lookback)
+    days = R.each_day(_segments(spark, root, run_date, lookback))
+    return days.select(*[c for c in days.columns if c not in ("day_date", "stock", "sizes")],
+                       "day_date", "stock", "sizes")
 
 
 def _complete(spark, root, run_date, lookback):
-    return R.size_completeness(_on_hand(spark, root, run_date, lookback),
-                               scan_table(spark, root, "size_rules"))
+    return R.each_day(R.size_completeness(_segments(spark, root, run_date, lookback),
+                                          scan_table(spark, root, "size_rules")))
 
 
 def size_completeness(spark: SparkSession, root: str, run_date=RUN_DATE,
@@ -181,10 +183,14 @@ def rerun_report(spark: SparkSession, root: str, target: str,
 
 
 def approx_selling_skus(spark: SparkSession, root: str,
-                        rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct SKUs sold per store and month (HyperLogLog++)."""
+                        log_entries: int = 14) -> DataFrame:
+    """Approximate distinct SKUs sold per store and month.
+
+    A theta sketch is exact up to ``2 ** log_entries`` SKUs and within about
+    one percent beyond.
+    """
     sales = scan_table(spark, root, "pos_sales",
                        ["sku_sk", "store_sk", "sale_date"])
     return (sales.groupBy("store_sk", F.trunc("sale_date", "MM").alias("month"))
-            .agg(F.approx_count_distinct("sku_sk", rsd).alias("skus"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("sku_sk", log_entries)).alias("skus"),
                  F.count(F.lit(1)).alias("lines")))

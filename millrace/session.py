@@ -47,8 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is read from the
-    session. Only when nothing is configured (a laptop or a test) is a
-    private temporary folder created and registered.
+    session. Only a session running in one process may go without; it gets a
+    private temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder all executors share")
         configured = tempfile.mkdtemp(prefix="millrace-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,20 +22,6 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
-def publish_via_staging(spark: SparkSession, df: DataFrame, staging: str,
-                        target: str) -> DataFrame:
-    """Publish ``df`` to ``target`` through a staging copy.
-
-    ``df`` may read ``target`` itself, which Spark refuses to overwrite in
-    place; the result is materialised in ``staging`` first, then copied over
-    the target. The staging copy is kept, so a failed publish can be retried
-    from it without recomputing. Returns the published table.
-    """
-    overwrite_table(df, staging)
-    overwrite_table(spark.read.parquet(staging), target)
-    return spark.read.parquet(target)
-
-
 def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str],
                          cluster: bool = True) -> None:
     """Replace only the partitions of ``path`` present in ``df``.
@@ -51,21 +36,6 @@ def overwrite_partitions(df: DataFrame, path: str, by: str | Sequence[str],
         .partitionBy(*cols).parquet(path))
 
 
-def split_write(df: DataFrame, predicate: Column, hit: str, miss: str) -> None:
-    """Write rows matching ``predicate`` to ``hit`` and the rest to ``miss``.
-
-    A null predicate counts as a miss. The input is persisted so both writes
-    share one computation; lost blocks are recomputed from lineage.
-    """
-    flagged = df.withColumn("_hit", F.coalesce(predicate, F.lit(False)))
-    flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite_table(flagged.filter("_hit").drop("_hit"), hit)
-        overwrite_table(flagged.filter("NOT _hit").drop("_hit"), miss)
-    finally:
-        flagged.unpersist()
-
-
 def write_bulk_documents(docs: DataFrame, path: str, index: str,
                          id_column: str,
                          max_records_per_file: int = 1000) -> None:
@@ -78,7 +48,7 @@ def write_bulk_documents(docs: DataFrame, path: str, index: str,
     action = F.to_json(F.struct(F.struct(
         F.lit(index).alias("_index"),
         F.col(id_column).cast("string").alias("_id")).alias("index")))
-    body = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
+    body = F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"})
     (docs.select(F.concat_ws("\n", action, body).alias("value"))
          .write.mode("overwrite")
          .option("maxRecordsPerFile", max_records_per_file)

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -171,8 +172,7 @@ def test_daily_loads_equal_one_pass(spark, sf001, tmp_dir):
     for i, d in enumerate(days):
         n = int(d.replace("-", ""))
         today = jobs.trades(spark, sf001).filter(F.col("sk_confirmdate") == n)
-        ledger = jobs.daily_load(spark, ledger, today, f"{tmp_dir}/l{i}",
-                                 f"{tmp_dir}/s{i}", TS)
+        ledger = jobs.daily_load(spark, ledger, today, f"{tmp_dir}/l{i}", TS)
     expected = jobs.ledger_before(spark, sf001, "2020-01-17")
     assert _same(ledger, expected, L.LEDGER_COLUMNS)
 
@@ -186,13 +186,56 @@ def test_rollback_equals_ledger_before(spark, sf001):
     assert _same(rolled, expected, VIEW_NO_AUDIT)
 
 
-def test_backfill_equals_one_pass(spark, sf001, tmp_dir):
+def test_backfill_equals_one_pass_after_any_stop(spark, sf001, tmp_dir):
     job = jobs.Backfill(spark, sf001, f"{tmp_dir}/ledger", "01",
-                        "2019-01-01", "2019-04-30", TS)
-    chunked = job.run()
-    one = L.build_ledger(L.classify_trades(L.dedupe_deliveries(job.eligible())), TS).ledger
-    assert _same(chunked, one, L.LEDGER_COLUMNS)
-    resumed = jobs.Backfill(spark, sf001, f"{tmp_dir}/again", "01",
-                            "2019-01-01", "2019-04-30", TS)
-    resumed.run(stop_before=dt.date(2019, 3, 1))
-    assert _same(resumed.resume(), one, L.LEDGER_COLUMNS)
+                        "2019-01-01", "2019-03-31", TS)
+    assert _same(job.resume(), one := L.build_ledger(L.classify_trades(
+        L.dedupe_deliveries(job.eligible())), TS).ledger, L.LEDGER_COLUMNS)
+    short = job.unfilled().count()
+    # A second run on the same target that stops, and one that stops while it
+    # writes: neither hides what the first run had done, nor repeats its report.
+    job.run(stop_before=dt.date(2019, 2, 10))
+    job.load_chunk(*job.todo()[0]).ledger.limit(5).write.parquet(f"{tmp_dir}/ledger/ledger-9-half")
+    again = jobs.Backfill(spark, sf001, f"{tmp_dir}/ledger", "01", "2019-01-01", "2019-03-31", TS)
+    assert _same(again.resume(), one, L.LEDGER_COLUMNS)
+    assert again.todo() == [] and again.unfilled().count() == short
+    assert again.unfilled().dropDuplicates(["tano", "cserialno"]).count() == short
+
+
+def test_lots_stay_with_their_registrar(spark):
+    rows = [trade(1, "2019-01-02", 1, 10, 100, 10, rule=-1),
+            trade(2, "2019-01-03", 1, 10, 100, 10, rule=-1, tano="02"),
+            trade(3, "2019-01-04", -1, 15, 150, 10, rule=1, tano="02")]
+    res = build(spark, rows)
+    got = res.slices.select("red.tano", "lot.oricserialno", "taken").collect()
+    assert [tuple(r) for r in got] == [("02", "000002", Decimal("10.00"))]
+    assert L.consistency_violations(res.ledger).count() == 0
+
+
+def test_odd_tables_give_a_consistent_ledger(spark, data_dir):
+    if not os.path.isdir(f"{data_dir}/odd"):
+        pytest.skip("no tables with nulls and repeated keys")
+    ledger = jobs.full_ledger(spark, f"{data_dir}/odd").ledger
+    assert L.consistency_violations(ledger).count() == 0
+    assert ledger.groupBy("tano", "oricserialno", "cserialno").count().where("count > 1").count() == 0
+
+
+def test_requeue_takes_a_used_lot_last(spark):
+    D, day = Decimal, dt.date(2019, 1, 2)
+    lots = spark.createDataFrame(
+        [("01", str(i), day, D(10), k) for k in (None, "null") for i in (1, 2, 3)],
+        "tano string, oricserialno string, regdate date, avail decimal(18,2), k string")
+    reds = spark.createDataFrame(
+        [("01", "7", D(4), None), ("01", "8", D(15), None), ("01", "9", D(99), "null")],
+        "tano string, cserialno string, q decimal(18,2), k string")
+    key = lambda df: df.withColumn("pos", F.struct("k"))
+    got = [(r.cserialno, r.oricserialno, int(r.taken), int(r.left)) for r in
+           L.requeue_matches(key(lots), key(reds)).orderBy("cserialno", "oricserialno").collect()]
+    assert got == [("7", "1", 4, 6), ("8", "2", 10, 0), ("8", "3", 5, 5),
+                   ("9", "1", 10, 0), ("9", "2", 10, 0), ("9", "3", 10, 0)]
+
+
+def test_requeue_of_one_batch(spark, sf001):
+    got = jobs.match_lots_requeue(spark, sf001)
+    assert got.count() > 0
+    assert got.where("taken <= 0 or left < 0").count() == 0

@@ -7,7 +7,7 @@ from millrace.operators import retail as R
 from millrace.plans import retail as jobs
 from millrace.plans.sql import read_sql
 
-from .oracle import assert_same_rows
+from .oracle import assert_same_rows, duckdb_rows
 
 CASES = ["dimension_as_of", "active_stores", "brand_name_lookup",
          "trailing_sku_sales", "daily_stock_levels", "store_sales_7d",
@@ -103,3 +103,12 @@ def test_band_joins_equal_inequality_joins(spark, sf001):
                        & (days.day_date < stock.stock_date_end))
             .select("sku_sk", "stockorg_sk", "day_date", "stock_qty"))
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_approximate_skus_within_bounds(spark, sf001):
+    cols, rows = duckdb_rows(sf001, read_sql("exact_selling_skus"))
+    key = ("store_sk", "month")
+    exact = {tuple(r[cols.index(k)] for k in key): r[cols.index("skus")] for r in rows}
+    got = {tuple(r[k] for k in key): r.skus for r in jobs.approx_selling_skus(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
