@@ -40,7 +40,7 @@ class SeverityModel:
 
 def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
                  max_words: int = 50_000, levels: int = 1,
-                 ridge: float = 1e-5, steps: int = 1000) -> SeverityModel:
+                 ridge: float = 5e-5, steps: int = 1000) -> SeverityModel:
     """Fit the cumulative-link model to graded documents.
 
     ``labels`` has ``doc_id`` and ``grade`` (0 is harmless, higher is worse).
