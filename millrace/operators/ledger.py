@@ -485,7 +485,7 @@ class LoadResult:
         self.fills = fills
         self.slices = slices
 
-    def unfilled(self) -> DataFrame:
+    def unfilled(self, *more: str) -> DataFrame:
         """Redemptions not fully filled, with the unfilled shares."""
         f = self.fills
         return (f.filter(F.col("filled") < F.col("q"))
@@ -494,7 +494,8 @@ class LoadResult:
                         F.col("pos.bk_fundcode").alias("bk_fundcode"),
                         F.col("q").alias("requested"),
                         F.col("filled"),
-                        (F.col("q") - F.col("filled")).cast(MONEY).alias("unfilled")))
+                        (F.col("q") - F.col("filled")).cast(MONEY).alias("unfilled"),
+                        *more))
 
 
 def compute_changes(classified: DataFrame, carried_open: DataFrame | None,

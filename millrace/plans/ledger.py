@@ -395,19 +395,38 @@ class Backfill:
         self.tables.publish({"ledger": rolled, "unfilled": self.unfilled().filter(~later)},
                             tano=self.tano, run=run)
 
-    def load_chunk(self, lo: dt.date, hi: dt.date) -> L.LoadResult:
+    def load(self, lo: dt.date, hi: dt.date) -> L.LoadResult:
         """The ledger with the trades confirmed in ``[lo, hi]`` applied."""
         batch = L.trades_in_window(self.eligible(), lo, hi)
         return L.apply_trades(self.current(),
                               L.classify_trades(L.dedupe_deliveries(batch)), self.run_ts)
 
+    def as_after(self, ledger: DataFrame, hi: dt.date) -> DataFrame:
+        """``ledger`` as it stood after ``hi``: the registrar's later versions
+        are left out, and versions they closed are open again."""
+        mine = F.col("tano") == self.tano
+        reopen = mine & (F.col("effective_to") > F.lit(hi))
+        return (ledger.filter(~(mine & (F.col("effective_from") > F.lit(hi))))
+                .withColumn("effective_to", F.when(reopen, F.lit(L.OPEN_END))
+                            .otherwise(F.col("effective_to"))))
+
     def replay(self, todo: list[tuple[dt.date, dt.date]], run: str) -> DataFrame:
-        """Load and publish the chunks in ``todo`` one after the other."""
+        """Load the chunks in ``todo`` and publish them one after the other.
+
+        Matching all their trades at once gives the same versions as chunk by
+        chunk and takes the fixed cost of a load only once.
+        """
+        if not todo:
+            return self.current()
+        result = self.load(todo[0][0], todo[-1][1])
+        ledger, before = materialize(result.ledger), materialize(self.unfilled())
+        start, days = F.lit(self.start), self.chunk_days
+        chunk = F.date_add(start, (F.floor(F.datediff("day", start) / days) * days).cast("int"))
+        short = materialize(result.unfilled("day").withColumn("chunk_start", chunk).drop("day"))
         for lo, hi in todo:
-            result = self.load_chunk(lo, hi)
-            short = result.unfilled().withColumn("chunk_start", F.lit(lo))
             self.tables.publish(
-                {"ledger": result.ledger, "unfilled": self.unfilled().unionByName(short)},
+                {"ledger": self.as_after(ledger, hi),
+                 "unfilled": before.unionByName(short.filter(F.col("chunk_start") <= F.lit(lo)))},
                 tano=self.tano, run=run, chunk=str(lo))
         return self.current()
 

@@ -195,7 +195,7 @@ def test_backfill_equals_one_pass_after_any_stop(spark, sf001, tmp_dir):
     # A second run on the same target that stops, and one that stops while it
     # writes: neither hides what the first run had done, nor repeats its report.
     job.run(stop_before=dt.date(2019, 2, 10))
-    job.load_chunk(*job.todo()[0]).ledger.limit(5).write.parquet(f"{tmp_dir}/ledger/ledger-9-half")
+    job.load(*job.todo()[0]).ledger.limit(5).write.parquet(f"{tmp_dir}/ledger/ledger-9-half")
     again = jobs.Backfill(spark, sf001, f"{tmp_dir}/ledger", "01", "2019-01-01", "2019-03-31", TS)
     assert _same(again.resume(), one, L.LEDGER_COLUMNS)
     assert again.todo() == [] and again.unfilled().count() == short
