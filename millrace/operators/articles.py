@@ -123,6 +123,26 @@ def seed_urls_by_number(rules: DataFrame) -> DataFrame:
                     .alias("url")))
 
 
+def seed_urls_by_day_and_page(seeds: DataFrame, rules: DataFrame, lo: int, hi: int,
+                              pad: int = 0) -> DataFrame:
+    """Section pages ``lo`` to ``hi`` of every dated issue in ``seeds``.
+
+    The page number, padded to ``pad`` digits, follows the site's ``link_cut`` in
+    the issue URL. Sites whose URL lacks it number their pages otherwise and give
+    none.
+    """
+    cut = F.col("link_cut")
+    digits = F.col("n").cast("string")
+    number = F.lpad(digits, F.greatest(F.length(digits), F.lit(pad)), "0")
+    numbers = F.sequence(F.lit(lo), F.lit(hi)) if lo <= hi else F.array().cast("array<int>")
+    return (seeds.join(rules.select("site", "link_cut").filter(cut != ""), "site")
+            .filter(F.contains("url", "link_cut"))
+            .withColumn("n", F.explode(numbers))
+            .select("site", "day", "n", F.concat(
+                F.expr("substring_index(url, link_cut, 1)"), cut, F.lit("_"), number,
+                F.lit(".htm")).alias("url")))
+
+
 def missing_issue_pages(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Seed URLs with no successful stored fetch, with the latest status."""
     ok = pages.filter(F.col("status") == 200).select("url")
@@ -195,6 +215,43 @@ def extract_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
         (keep.isNull() | dropped.startswith(keep)).alias("kept"))
 
 
+# Start tags of anchors and of the areas of an image map.
+MAP_OR_ANCHOR_HREF = r'<(?:a|area) [^>]*?(?<=[\s"\'])href="([^"]*)"'
+
+
+def resolve_rewritten_links(pages: DataFrame, rules: DataFrame,
+                            rewrites: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Article URLs of pages whose links name only the article's file reliably.
+
+    Some papers link articles from image maps, through folders that do not exist,
+    or with another folder in the path than articles have. Of each link to the
+    page's own host the base name is kept and appended to the page URL cut as in
+    :func:`extract_links`. ``rewrites`` gives, by site, a part of that path and
+    its replacement, such as ``("layout", "c")``. Links must pass the site's
+    ``link_keep``; a URL linked twice from a page is returned once, with the
+    position of its first link.
+    """
+    found = F.regexp_extract_all("html", F.lit(MAP_OR_ANCHOR_HREF), 1)
+    url, href = F.col("url"), F.col("href")
+    base = F.when(F.contains("url", "link_cut"), F.expr("substring_index(url, link_cut, 1)")) \
+        .otherwise(F.regexp_extract(url, r"^(.*/)", 1))
+    for site, (part, replacement) in (rewrites or {}).items():
+        base = F.when(F.col("site") == site, F.replace(base, F.lit(part), F.lit(replacement))) \
+            .otherwise(base)
+    host = F.regexp_extract(href, "^https?://([^/?#]*)", 1)
+    own_host = (host == "") | (host == F.regexp_extract(url, "^https?://([^/?#]*)", 1))
+    name = F.regexp_extract(href, r"([^/?#]+)(?:[?#].*)?$", 1)
+    keep = F.col("link_keep")
+    return (pages.filter((F.col("status") == 200) & (F.col("site") != "metro"))
+            .select("page_id", "site", "url", F.posexplode(found).alias("pos", "href"))
+            .join(rules.select("site", "link_cut", "link_keep"), "site")
+            .withColumn("name", name)
+            .filter(own_host & (F.col("name") != "")
+                    & (keep.isNull() | F.startswith("name", keep)))
+            .groupBy("page_id", "site", F.concat(base, "name").alias("article_url"))
+            .agg((F.min("pos") + 1).cast("int").alias("pos")))
+
+
 def dedupe_frontier(links: DataFrame, pages: DataFrame, t0, t1) -> DataFrame:
     """Kept links from pages fetched in ``[t0, t1)``, once per URL, minus
     URLs already fetched before ``t0``."""

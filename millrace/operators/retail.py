@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .temporal import (expand_intervals, report_days, snapshot_as_of,
@@ -31,6 +31,7 @@ SKU_ATTRS = ["brand_code", "category_code", "big_class", "product_year",
 # opposed to a warehouse) in the store dimension.
 ACTIVE_STATUS = "正常"
 STORE_FLAG = "1"
+WAREHOUSE_FLAG = "2"
 
 DEFAULT_LOOKBACK = 460
 TRAILING_DAYS = 7
@@ -156,6 +157,66 @@ def missing_sizes(complete: DataFrame) -> DataFrame:
                         F.array_except("core_sizes", "sizes"))).alias("missing")))
 
 
+SKC = ["brand_code", "product_code", "color_code"]
+
+
+def broken_runs(complete: DataFrame) -> DataFrame:
+    """Longest spans ``[from_day, to_day)`` in which an SKC lacked core sizes at a
+    store without a break, from segments that may touch or overlap."""
+    in_order = Window.partitionBy("stockorg_sk", *SKC).orderBy("first_day", "end_day")
+    reached = F.max("end_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_day") > F.col("reached"), F.lit(True))
+    return (complete.filter(F.col("is_fullsize") == F.lit(False))
+            .select("stockorg_sk", *SKC, "first_day", "end_day", reached.alias("reached"))
+            .withColumn("run", F.count_if(starts).over(in_order))
+            .groupBy(F.col("stockorg_sk").alias("store_sk"), *SKC, "run")
+            .agg(F.min("first_day").alias("from_day"), F.max("end_day").alias("to_day"))
+            .drop("run"))
+
+
+def size_break_trend(runs: DataFrame) -> DataFrame:
+    """Broken SKCs per store, brand and month, the days they stayed broken, and
+    the longest run reached in the month, counted from where the run began."""
+    months = F.sequence(F.trunc("from_day", "MM"), F.trunc(F.date_sub("to_day", 1), "MM"),
+                        F.expr("interval 1 month"))
+    until = F.least("to_day", F.add_months("month", 1))
+    by_month = ["store_sk", "brand_code", "month"]
+    return (runs.withColumn("month", F.explode(months))
+            .withColumn("days", F.datediff(until, F.greatest("from_day", "month")))
+            .withColumn("reached", F.datediff(until, "from_day"))
+            .groupBy(*by_month, "product_code", "color_code")
+            .agg(F.sum("days").alias("days"), F.max("reached").alias("reached"))
+            .groupBy(*by_month)
+            .agg(F.count(F.lit(1)).alias("broken_skcs"), F.sum("days").alias("broken_days"),
+                 F.avg("days").alias("mean_days"),
+                 F.max("reached").cast("long").alias("longest_run")))
+
+
+def size_refill_sources(missing: DataFrame, stock: DataFrame, dim: DataFrame,
+                        warehouses: DataFrame, run_date) -> DataFrame:
+    """For each core size missing at a store, the warehouse units of that size on
+    the day before ``run_date`` and the warehouse holding most of them.
+
+    Several stores may be pointed to the same units.
+    """
+    item = [*SKC, "size_code"]
+    needs = (missing.select(F.col("stockorg_sk").alias("store_sk"), *SKC,
+                            F.explode("missing").alias("size_code"))
+             .filter(F.col("size_code").isNotNull()).distinct())
+    best = F.max(F.struct("units", (-F.col("stockorg_sk")).alias("rank"))).alias("best")
+    supply = (daily_stock_levels(stock.filter(F.col("stock_qty") > 0), run_date, lookback=1)
+              .join(warehouses.select("stockorg_sk"), "stockorg_sk", "left_semi")
+              .join(dim.select("sku_sk", *item), "sku_sk")
+              .groupBy(*item, "stockorg_sk").agg(F.sum("stock_qty").alias("units"))
+              .groupBy(*item).agg(F.sum("units").alias("available"),
+                                  F.count(F.lit(1)).alias("warehouses"), best))
+    none = F.lit(0).cast("long")
+    return (needs.join(supply, item, "left")
+            .select("store_sk", *item, F.coalesce("available", none).alias("available"),
+                    F.coalesce("warehouses", none).alias("warehouses"),
+                    (-F.col("best.rank")).alias("best_source")))
+
+
 def full_size_counts(complete: DataFrame) -> DataFrame:
     """SKCs in stock and full-size SKCs at the report grain."""
     return (complete.withColumnRenamed("stockorg_sk", "store_sk")

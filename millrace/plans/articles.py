@@ -49,6 +49,13 @@ def seed_urls_by_number(spark: SparkSession, root: str) -> DataFrame:
     return A.seed_urls_by_number(_rules(spark, root))
 
 
+def seed_urls_by_day_and_page(spark: SparkSession, root: str, until=UNTIL, lo: int = 2,
+                              hi: int = 9, pad: int = 0) -> DataFrame:
+    """Section page URLs of every issue of the date-seeded papers."""
+    return A.seed_urls_by_day_and_page(seed_urls_by_date(spark, root, until),
+                                       _rules(spark, root), lo, hi, pad)
+
+
 def _seeds(spark, root, until):
     rules = _rules(spark, root)
     return (A.seed_urls_by_date(rules, until).select("site", "url")
@@ -71,6 +78,12 @@ def extract_links(spark: SparkSession, root: str) -> DataFrame:
     return A.extract_links(_pages(spark, root), _rules(spark, root))
 
 
+def resolve_rewritten_links(spark: SparkSession, root: str,
+                            rewrites: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Article URLs from image maps, base names and rewritten paths."""
+    return A.resolve_rewritten_links(_pages(spark, root), _rules(spark, root), rewrites)
+
+
 def dedupe_frontier(spark: SparkSession, root: str, t0=FRONTIER_FROM,
                     t1=FRONTIER_TO) -> DataFrame:
     """Article URLs still to visit in a fetch window."""
@@ -135,6 +148,30 @@ def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
                              "html", "page_id")
 
 
+def paper_sentiment_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Tone of each paper by the month its articles were published.
+
+    Of a URL fetched more than once, the latest successful fetch counts.
+    """
+    pages, rules = _pages(spark, root).filter("status = 200"), _rules(spark, root)
+    current = _latest_pages(pages)
+    listed = (A.explode_json_listing(pages).groupBy("url")
+              .agg(F.min("published").alias("public_time")))
+    dated = A.publish_times(current, rules).select("page_id", "public_time").unionByName(
+        current.filter("site = 'metro'").join(listed, "url").select("page_id", "public_time"))
+    mood = E.score_sentiment(current.select("page_id", "html"),
+                             scan_table(spark, root, "sentiment_words"), "html", "page_id")
+    total = F.col("positive") + F.col("negative")
+    return (current.select("page_id", "site").join(dated.filter("public_time is not null"),
+                                                   "page_id")
+            .join(mood, "page_id").join(rules.select("site", "source"), "site")
+            .groupBy("site", F.trunc("public_time", "MM").alias("month"), "source")
+            .agg(F.count(F.lit(1)).alias("articles"), F.sum("positive").alias("positive"),
+                 F.sum("negative").alias("negative"))
+            .withColumn("polarity", F.when(total != 0, F.round(
+                (F.col("positive") - F.col("negative")) / total, 6))))
+
+
 # ------------------------------------------------------------- site walk ---
 
 def _latest_pages(pages: DataFrame) -> DataFrame:

@@ -102,6 +102,23 @@ def size_gap_detail(spark: SparkSession, root: str, run_date=RUN_DATE,
     return R.missing_sizes(_complete(spark, root, run_date, lookback))
 
 
+def size_break_trend(spark: SparkSession, root: str, run_date=RUN_DATE,
+                     lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
+    """How long style-colours stayed without core sizes, per store, brand and month."""
+    complete = R.size_completeness(_segments(spark, root, run_date, lookback),
+                                   scan_table(spark, root, "size_rules"))
+    return R.size_break_trend(R.broken_runs(complete))
+
+
+def size_refill_sources(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
+    """Warehouse stock that could refill the core sizes missing the day before."""
+    warehouses = R.active_stores(scan_table(spark, root, "store_orgs"), run_date,
+                                 org_flag=R.WAREHOUSE_FLAG)
+    return R.size_refill_sources(size_gap_detail(spark, root, run_date, lookback=1),
+                                 scan_table(spark, root, "stock_intervals"),
+                                 _dim(spark, root, run_date), warehouses, run_date)
+
+
 def full_size_counts(spark: SparkSession, root: str, run_date=RUN_DATE,
                      lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """SKCs in stock and full-size SKCs at the report grain."""

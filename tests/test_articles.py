@@ -15,7 +15,7 @@ from .oracle import assert_same_rows
 SQL_CASES = ["fetch_status_labels", "latest_fetch_per_url", "seed_urls_by_date",
              "seed_urls_by_number", "missing_issue_pages", "extract_links",
              "dedupe_frontier", "extract_publish_time", "article_quality_gate",
-             "score_sentiment", "extract_keywords"]
+             "score_sentiment", "extract_keywords", "seed_urls_by_day_and_page"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
@@ -111,3 +111,33 @@ def test_sentiment_model_beats_chance(spark, data_dir):
     acc = test.filter("prediction = label").count() / max(n, 1)
     majority = max(test.filter("label = 1").count(), test.filter("label = 0").count()) / max(n, 1)
     assert n > 10 and acc >= majority - 0.05
+
+
+def test_monthly_sentiment_matches_reference_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    assert assert_same_rows(jobs.paper_sentiment_by_month(spark, root), root,
+                            read_sql("paper_sentiment_by_month")) > 7
+
+
+def test_rewritten_links(spark):
+    # A made-up section page with an image map.
+    html = ('<map><area shape="rect" href="../../layout/07/content_1.htm">'
+            '<area href="http://other.example/content_9.htm"></map>'
+            '<a href="content_1.htm">again</a><a class="x" href="./content_2.htm?p=1">two</a>'
+            '<a href="node_3.htm">next</a>')
+    pages = spark.createDataFrame([Row(page_id=1, site="s", status=200, html=html,
+                                       url="http://p.example/layout/07/node_2.htm")])
+    rules = spark.createDataFrame([Row(site="s", link_cut="node", link_keep="content")])
+    got = A.resolve_rewritten_links(pages, rules, {"s": ("layout", "c")}).orderBy("pos").collect()
+    assert [(r.article_url, r.pos) for r in got] == [
+        ("http://p.example/c/07/content_1.htm", 1), ("http://p.example/c/07/content_2.htm", 4)]
+
+
+def test_page_numbers_longer_than_the_padding_stay_whole(spark):
+    seeds = spark.createDataFrame([Row(site="s", day=dt.date(2019, 5, 7),
+                                       url="http://h.example/07/node_1.htm")])
+    rules = spark.createDataFrame([Row(site="s", link_cut="node")])
+    urls = lambda *a: [r.url[-11:] for r in
+                       A.seed_urls_by_day_and_page(seeds, rules, *a).orderBy("n").collect()]
+    assert urls(99, 100, 2) == ["node_99.htm", "ode_100.htm"]
+    assert urls(2, 2, 2) == ["node_02.htm"] and urls(3, 2) == []

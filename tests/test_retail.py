@@ -12,7 +12,8 @@ from .oracle import assert_same_rows, duckdb_rows
 CASES = ["dimension_as_of", "active_stores", "brand_name_lookup",
          "trailing_sku_sales", "daily_stock_levels", "store_sales_7d",
          "sizes_on_hand", "size_completeness", "size_gap_detail",
-         "full_size_counts", "selling_out_of_stock", "stockout_counts"]
+         "full_size_counts", "selling_out_of_stock", "stockout_counts",
+         "size_break_trend", "size_refill_sources"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -112,3 +113,14 @@ def test_approximate_skus_within_bounds(spark, sf001):
     got = {tuple(r[k] for k in key): r.skus for r in jobs.approx_selling_skus(spark, sf001).collect()}
     assert got.keys() == exact.keys()
     assert all(got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_broken_runs_join_touching_and_overlapping_segments(spark):
+    d = dt.date
+    segments = [(d(2019, 1, 30), d(2019, 2, 1)), (d(2019, 2, 1), d(2019, 2, 3)),
+                (d(2019, 1, 31), d(2019, 2, 2)), (d(2019, 2, 10), d(2019, 2, 11))]
+    rows = [Row(stockorg_sk=1, brand_code="B", product_code="P", color_code="C",
+                first_day=a, end_day=b, is_fullsize=False) for a, b in segments]
+    got = R.size_break_trend(R.broken_runs(spark.createDataFrame(rows))).orderBy("month").collect()
+    assert [(r.month.month, r.broken_skcs, r.broken_days, r.mean_days, r.longest_run)
+            for r in got] == [(1, 1, 2, 2.0, 2), (2, 1, 3, 3.0, 4)]
