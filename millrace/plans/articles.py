@@ -16,6 +16,7 @@ FRONTIER_FROM = "2019-01-01 00:00:00"
 FRONTIER_TO = "2021-01-01 00:00:00"
 PREVIOUS_RUN_TS = "2019-06-01 10:30:00"
 SEARCH_INDEX = "news"
+CLAUSE_END = r"[，。！？,.!?\s]+"
 
 
 def _pages(spark, root, columns=None):
@@ -370,39 +371,41 @@ def article_search_export(spark: SparkSession, root: str, until=UNTIL,
 
 def article_sentiment_model(spark: SparkSession, root: str, until=UNTIL,
                             seed: int = 7) -> DataFrame:
-    """Learn article polarity from text with a logistic regression.
-
-    Labels come from the lexicon score of each article (positive when the
-    weighted positive words outweigh the negative ones); features are TF-IDF
-    weighted, hashed overlapping character pairs, so the model also scores
-    pairs outside the lexicon.
-    Trained on 80% of the labelled articles; the rest is held out. Returns
-    every article with its split, lexicon label and predicted probability.
+    """Learn the polarity of articles from their text with a ridge regression.
+
+    The model learns how much each pair of neighbouring characters adds to a
+    clause's lexicon score. Clauses show this better than whole articles: there
+    are many, few lexicon words share one, and those without any tell which pairs
+    mean nothing. An article scores the sum over its pairs.
+
+    Clauses come from four fifths of the articles; the others are held out.
+    Returns every article with its ``split``, the ``label`` by the lexicon (1
+    positive, 0 negative, null if neither), the learned ``score`` and the
+    ``prediction`` that follows from its sign.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF
-
-    arts = article_extraction(spark, root, until).select(
-        F.md5("url").alias("data_id"), "content")
-    mood = E.score_sentiment(arts, scan_table(spark, root, "sentiment_words"),
-                             "content", "data_id")
-    data = (arts.join(mood, "data_id")
-            .withColumn("tokens", E.char_bigrams("content"))
+    from pyspark.ml.feature import HashingTF
+    from pyspark.ml.regression import LinearRegression
+
+    lexicon = scan_table(spark, root, "sentiment_words")
+    arts = materialize(article_extraction(spark, root, until).select(
+        F.md5("url").alias("data_id"), "content",
+        F.when(F.pmod(F.xxhash64(F.lit(seed), F.md5("url")), F.lit(5)) > 0, "train")
+        .otherwise("test").alias("split")))
+    clauses = (arts.filter("split = 'train'")
+               .select(F.explode(F.split("content", CLAUSE_END)).alias("clause")).distinct()
+               .withColumn("clause_id", F.md5("clause")))
+    scored = E.score_sentiment(clauses, lexicon, "clause", "clause_id")
+    pairs = HashingTF(inputCol="pairs", outputCol="features", numFeatures=1 << 20)
+    lessons = materialize(clauses.join(scored, "clause_id").select(
+        E.char_bigrams("clause").alias("pairs"),
+        (F.col("positive") - F.col("negative")).alias("label")))
+    model = LinearRegression(regParam=0.003, fitIntercept=False, standardization=False,
+                             maxIter=50, solver="l-bfgs", predictionCol="score"
+                             ).fit(pairs.transform(lessons))
+    mood = E.score_sentiment(arts, lexicon, "content", "data_id")
+    data = (arts.join(mood, "data_id").withColumn("pairs", E.char_bigrams("content"))
             .withColumn("label", F.when(F.col("polarity") > 0, 1.0)
-                        .when(F.col("polarity") < 0, 0.0))
-            .withColumn("split", F.when(
-                F.pmod(F.xxhash64(F.lit(seed), "data_id"), F.lit(5)) > 0, "train")
-                        .otherwise("test")))
-    data = materialize(data)
-    model = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01),
-    ]).fit(data.filter((F.col("split") == "train") & F.col("label").isNotNull()))
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(data)
-    return scored.select(
-        "data_id", "split", "label",
-        vector_to_array("probability")[1].alias("p_positive"),
-        F.col("prediction"))
+                        .when(F.col("polarity") < 0, 0.0)))
+    return model.transform(pairs.transform(data)).select(
+        "data_id", "split", "label", "score",
+        (F.col("score") > 0).cast("double").alias("prediction"))

@@ -8,6 +8,7 @@ from millrace.operators import articles as A
 from millrace.plans import articles as jobs
 from millrace.plans.sql import read_sql
 from millrace.sources.tables import scan_table
+from millrace.streaming.articles import ArticleStream
 
 from . import article_reference as ref
 from .oracle import assert_same_rows
@@ -104,13 +105,29 @@ def test_audit_counts_outcomes(spark, sf001):
         jobs.article_extraction(spark, sf001).count()
 
 
-def test_sentiment_model_beats_chance(spark, data_dir):
-    scored = jobs.article_sentiment_model(spark, f"{data_dir}/sf0.1")
-    test = scored.filter("split = 'test' AND label IS NOT NULL")
-    n = test.count()
-    acc = test.filter("prediction = label").count() / max(n, 1)
-    majority = max(test.filter("label = 1").count(), test.filter("label = 0").count()) / max(n, 1)
-    assert n > 10 and acc >= majority - 0.05
+def test_sentiment_model_beats_the_larger_class(spark, data_dir):
+    scored = jobs.article_sentiment_model(spark, f"{data_dir}/sf0.1", seed=11)
+    held_out = scored.filter("split = 'test' AND label IS NOT NULL").collect()
+    share = sum(r.label for r in held_out) / len(held_out)
+    right = sum(r.prediction == r.label for r in held_out) / len(held_out)
+    assert len(held_out) > 50 and right >= max(share, 1 - share) + 0.15
+
+
+def test_streamed_articles_wait_for_their_listing(spark, data_dir, tmp_dir):
+    root = f"{data_dir}/sf0.1"
+    pages = scan_table(spark, root, "stored_pages").filter("site = 'metro'")
+    rules = scan_table(spark, root, "site_rules")
+    stream = ArticleStream(spark, rules, tmp_dir)
+    is_listing = F.startswith("html", F.lit("{"))
+    stream.process(pages.filter(~is_listing), 0)
+    assert stream.articles().count() == 0
+    stream.process(pages.filter(is_listing), 1)
+    stream.process(pages.filter(is_listing), 1)  # as after a failure
+    whole = jobs.article_extraction(spark, root).join(
+        rules.filter("site = 'metro'").select("source"), "source", "left_semi")
+    got = stream.articles()
+    assert got.count() > 0
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
 def test_monthly_sentiment_matches_reference_sql(spark, data_dir):
