@@ -158,3 +158,16 @@ def test_page_numbers_longer_than_the_padding_stay_whole(spark):
                        A.seed_urls_by_day_and_page(seeds, rules, *a).orderBy("n").collect()]
     assert urls(99, 100, 2) == ["node_99.htm", "ode_100.htm"]
     assert urls(2, 2, 2) == ["node_02.htm"] and urls(3, 2) == []
+
+
+@pytest.mark.parametrize("unit", ["day", "hour"])
+def test_published_in_previous(spark, data_dir, unit):
+    root = f"{data_dir}/sf0.1"
+    times = {r.page_id: r.public_time for r in jobs.extract_publish_time(spark, root).collect()
+             if r.public_time}
+    step = dt.timedelta(**{f"{unit}s": 1})
+    start = max(times.values()).replace(minute=0, second=0)
+    start = start.replace(hour=0) if unit == "day" else start
+    got = jobs.published_in_previous(spark, root, str(start + step * 1.5), unit).collect()
+    assert {r.page_id for r in got} == {p for p, t in times.items() if start <= t < start + step}
+    assert got
