@@ -92,22 +92,56 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, which tells rows apart by number and text.
+
+    Document numbers alone may be missing or repeat with another text.
+    """
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """What the operators read, with the row key as the number."""
+    return _keyed(docs).select(F.col("__row").alias("doc_id"), "text")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written out, so that the planner knows their size in joins."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return _keyed(docs).join(rows.select("__row"), "__row", "left_anti").select(*docs.columns)
+
+
 def harmless_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without those graded toxic. Rows without a ``doc_id`` stay."""
-    toxic = _graded(spark, docs, root).where("toxic").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those graded toxic."""
+    toxic = _graded(spark, _texts(docs), root).where("toxic")
+    return _without(docs, _stored(toxic.select(F.col("doc_id").alias("__row")).distinct(), "toxic"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group. Rows without a ``doc_id`` stay."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, the first by a hash.
+
+    Where that row is itself repeated, one of its repeats stays.
+    """
+    rows = near_duplicates(_texts(docs)).groupBy(F.col("doc_id").alias("__row")).agg(
+        F.count("*").alias("times"), F.min("component_id").alias("first"))
+    surplus = _stored(rows.where("__row <> first or times > 1"), "near_duplicates")
+    single = _without(docs, surplus)
+    repeated = surplus.where("__row = first")
+    if repeated.isEmpty():
+        return single
+    return single.union(_keyed(docs).join(repeated.select("__row"), "__row", "left_semi")
+                        .select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without those that repeat a benchmark item."""
-    leaked = find_passages(docs, scan_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    leaked = find_passages(_texts(docs), scan_table(spark, root, "benchmark"))
+    return _without(docs, _stored(leaked.select(F.col("doc_id").alias("__row")).distinct(), "leaked"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

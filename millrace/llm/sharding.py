@@ -18,7 +18,8 @@ def interleave_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataF
     divided by the size of its source, is its fractional rank. Sorting all rows
     by that rank interleaves the sources in proportion, and equal cuts of the
     sorted rows are the shards, so each holds its share of every source to
-    within a row.
+    within a few rows. Places count from an offset below 1 that differs by source,
+    which spreads sources of few rows over all shards.
 
     Returns all input columns and ``size`` (bytes of the text and 16 for the
     row), ``text_crc32``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless
@@ -38,7 +39,8 @@ def interleave_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataF
     one = F.lit(1).cast("long")
     rows = running_total(rows, ["__source"], "__cut", ["__hash"], one,
                          "__rank", "__of_source")
-    rows = (rows.withColumn("__share", (F.col("__rank") + 0.5) / F.col("__of_source"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "__source"), F.lit(1 << 20)) / (1 << 20)
+    rows = (rows.withColumn("__share", (F.col("__rank") + offset) / F.col("__of_source"))
             .withColumn("__cut", slice_of_share(F.col("__share"))))
     rows = running_total(rows, [], "__cut", ["__share", "__hash"], one,
                          "__place", "__rows")

@@ -138,6 +138,13 @@ def test_shards_match_the_mixture(spark):
             assert abs(n - whole[source] / 7) <= 2
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "'t' as text", "if(id % 2 = 0, 'big', string(id)) as source")
+    small = interleave_into_shards(docs, 8).where("source <> 'big'").groupBy("shard").count().collect()
+    assert len(small) == 8 and all(190 < r["count"] < 310 for r in small)
+
+
 def test_shards_of_odd_rows(odd_docs, no_docs):
     got = interleave_into_shards(odd_docs, 4)
     assert len(set(got.columns)) == len(got.columns)
