@@ -27,7 +27,11 @@ MIN_PAGES = 3
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|button|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
+    # Browsers, too, read these as plain text to the end of a page that never ends them.
+    r"|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    # Without an end tag before the next of their kind, only the tag itself goes.
+    r"|<(noscript|template|select|button|svg)(?=[\s/>])(?!(?<=<svg)[^>]*/>)"
+    r"(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -75,13 +79,13 @@ def read_blocks(html: str | None) -> list[Block]:
     for tag in _TAG.finditer(html):
         held.append(html[at:tag.start()])
         at = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag[4] or "").lower()
         if name == "br":
             held.append(" ")
         if name not in BLOCKS:
             continue
         close()
-        if tag[2]:
+        if tag[3]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             del stack[depth or len(stack):]
             continue
@@ -90,7 +94,7 @@ def read_blocks(html: str | None) -> list[Block]:
         while stack[-1][0] in _LOOSE and name not in ("ul", "ol"):
             stack.pop()
         _, place, furniture, article = stack[-1]
-        names = {w for m in _NAMES.finditer(tag[4])
+        names = {w for m in _NAMES.finditer(tag[5])
                  for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
         article = article or name in ("article", "main")
         furniture = (furniture or name in FURNITURE or bool(names & FURNITURE_NAMES)

@@ -65,6 +65,10 @@ def test_lines_of_a_page():
     assert lines("<p><b>One&amp;\n two<br>three<p>four</b><div>a<i>b</i>") == [
         "One& two three", "four", "ab"]
     assert lines("a < b <!-- c --><script>var p='</p>';</script> d") == ["a < b d"]
+    assert lines("a<svg/>b<svg><title>x</title></svg><svg-icon>c</svg-icon>") == ["abc"]
+    assert lines("<button-group>a</button-group><p>b<button>c<p>d<button>x</button>e") == [
+        "a", "bc", "de"]
+    assert lines("a<select><option>x</select>b<select>c<script>x") == ["abc"]
     assert lines(None) == lines("") == lines("<br>&nbsp;") == []
 
 
