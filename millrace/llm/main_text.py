@@ -3,16 +3,17 @@
 Pages of one host are printed from a template. Its tokens, elements at their
 place and lines of text in them, occur together: equally often on each page.
 Tokens with the same occurrence vector form an equivalence class; a class on
-most pages of the host that holds an element belongs to the template, and its
-classes nest as their elements do. What the template leaves open are slots. The
-slots outside page furniture, such as menus and adverts, hold the main text.
+most pages of the host that holds an element belongs to the template. Classes
+nest as their elements do, and what they leave open are slots. The slots with
+the most text that differs from page to page hold the main text. Names of
+elements and classes only help to choose among them.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 from millrace.session import scratch_path
 
 MIN_PAGES = 3
+# A slot beside the largest is content too if it has this part of its text.
+SHARE = 1 / 3
+# With less than this part left, recurring lines are copies of a story.
+LEAST_LEFT = 1 / 10
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,7 +39,9 @@ _TAG = re.compile(
     r"(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(
+    r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NUMBER = re.compile(r"\d{3,}")
 
 BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure "
@@ -42,31 +49,68 @@ BLOCKS = frozenset(
     "summary table tbody td tfoot th thead title tr ul".split())
 # Paragraph-like elements whose end tags are often left out.
 _LOOSE = frozenset("dd dt h1 h2 h3 h4 h5 h6 hr li p td th tr".split())
-FURNITURE = frozenset("aside footer form head nav".split())
+FURNITURE = frozenset("aside footer head nav".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
-    "popup promo promoted related share sharing sidebar social sponsor sponsored subscribe "
-    "widget".split())
+    "ad ad-banner ad-container ad-slot ads advert advertisement adverts banner breadcrumb "
+    "breadcrumbs comment comment-list comments comments-area consent cookie cookie-banner "
+    "cookie-notice cookies disqus footer masthead menu modal nav navbar navigation newsletter "
+    "notice popup promo promoted related related-articles related-posts share share-buttons "
+    "sharing sidebar site-footer site-header social social-share sponsor sponsored subscribe "
+    "widget widget-area".split())
+
+LINE, ELEMENT, SLOT, MAIN, ARTICLE = range(5)
+KINDS = {"div": SLOT, "section": SLOT, "main": MAIN, "article": ARTICLE}
+
+
+def _token(place: int, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{place}\n{text}") - (1 << 63)
+
+
+class Element:
+    """An element of a page; ``place`` names it and the elements around it."""
+
+    __slots__ = ("number", "name", "parent", "place", "slot", "in_article", "named",
+                 "furniture", "chars")
+
+    def __init__(self, number: int, name: str, parent: Element | None, names: list[str]):
+        self.number, self.name, self.parent, self.chars = number, name, parent, 0
+        if parent is None:
+            self.place, self.slot, self.in_article = 0, self, False
+            self.named = self.furniture = False
+            return
+        # Numbers of single pages and the topics of an article differ within a template.
+        label = names[:name != "main"] if name in ("article", "main") else sorted(names)
+        self.place = _token(parent.place, _NUMBER.sub("", " ".join([name, *label])))
+        self.slot = self if name in KINDS else parent.slot
+        self.in_article = parent.in_article or name in ("article", "main")
+        self.furniture = name in FURNITURE
+        self.named = (name == "form" or name == "header" and not self.in_article
+                      or not FURNITURE_NAMES.isdisjoint(names))
+
+    @property
+    def kind(self) -> int:
+        return KINDS.get(self.name, ELEMENT if self.parent else SLOT)
 
 
 class Block(NamedTuple):
-    """A line of text; ``place`` names the elements around it."""
+    """A line of text and the element it stands in."""
 
-    place: str
+    element: Element
     text: str
-    furniture: bool
-    article: bool
+
+    @property
+    def token(self) -> int:
+        return _token(self.element.place, self.text)
 
 
 def read_blocks(html: str | None) -> list[Block]:
-    """Split a page into lines of text, in order, each at its place.
+    """Split a page into lines of text, in order, each in its element.
 
     Unclosed and stray tags are tolerated. Character references are decoded
     and white space inside a line becomes one space.
     """
-    # place, furniture and article of each open element, outermost first
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    elements = [Element(0, "", None, [])]
+    stack = elements[:]
     blocks, held, at = [], [], 0
     html = html or ""
 
@@ -74,7 +118,8 @@ def read_blocks(html: str | None) -> list[Block]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append(Block(stack[-1][1], text, *stack[-1][2:]))
+            blocks.append(Block(stack[-1], text))
+            stack[-1].chars += len(text)
 
     for tag in _TAG.finditer(html):
         held.append(html[at:tag.start()])
@@ -85,89 +130,216 @@ def read_blocks(html: str | None) -> list[Block]:
         if name not in BLOCKS:
             continue
         close()
+        if name in ("html", "body"):
+            if name == "body":
+                del stack[1:]
+            continue
         if tag[3]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
             del stack[depth or len(stack):]
             continue
-        if name == "body":
-            del stack[1:]
-        while stack[-1][0] in _LOOSE and name not in ("ul", "ol"):
+        while stack[-1].name in _LOOSE and name not in ("ul", "ol"):
             stack.pop()
-        _, place, furniture, article = stack[-1]
-        names = {w for m in _NAMES.finditer(tag[5])
-                 for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
-        article = article or name in ("article", "main")
-        furniture = (furniture or name in FURNITURE or bool(names & FURNITURE_NAMES)
-                     or name == "header" and not article)
-        if name not in ("hr",):
-            stack.append((name, f"{place}/{name}.{'.'.join(sorted(names))}", furniture, article))
+        if name != "hr":
+            names = [w for m in _NAMES.finditer(tag[5])
+                     for w in (m[1] or m[2] or m[3] or "").lower().replace("-", " ").split()] if tag[5] else []
+            stack.append(Element(len(elements), name, stack[-1], names))
+            elements.append(stack[-1])
     held.append(html[at:])
     close()
+    _mark_furniture(elements)
     return blocks
 
 
-def _token(place: str, text: str = "") -> int:
-    return xxhash.xxh64_intdigest(f"{place}\n{text}") - (1 << 63)
+def _mark_furniture(elements: list[Element]) -> None:
+    for e in reversed(elements[1:]):
+        if not e.furniture:
+            e.parent.chars += e.chars
+    for e in elements[1:]:
+        e.furniture = e.furniture or e.named or e.parent.furniture
+
+
+class Part(NamedTuple):
+    """A token of a template, with its occurrences and text summed over pages."""
+
+    token: int
+    kind: int
+    outer: int | None  # the slot around it
+    times: int
+    pages: int
+    chars: int
+
+
+def measure(blocks: list[Block]) -> list[Part]:
+    """The elements around ``blocks`` by place, with the text inside them."""
+    chars: dict[Element, int] = {}
+    for e, text in blocks:
+        chars[e] = chars.get(e, 0) + len(text)
+        while (e := e.parent) and e not in chars:
+            chars[e] = 0
+    places: dict[int, list] = {}
+    for e in sorted(chars, key=lambda e: -e.number):
+        if e.parent:
+            chars[e.parent] += chars[e]
+        part = places.setdefault(
+            e.place, [e.kind, e.parent.slot.place if e.parent else None, 0, 1, 0])
+        part[2] += 1
+        part[4] += chars[e]
+    return [Part(place, *part) for place, part in places.items()]
+
+
+def choose_slots(parts: Iterable[Part]) -> tuple[set[int], set[int]]:
+    """The slots that hold the main text, and those to leave out.
+
+    From the page inwards, follows the slot with the most text an occurrence
+    that recurring lines do not account for. It stops where text stands beside
+    that slot, where the slot is repeated, and at an article.
+    """
+    slots = {p.token: p for p in parts if p.kind >= SLOT}
+    chars = {token: p.chars for token, p in slots.items()}
+    for p in parts:
+        outer = p.outer if p.kind == LINE else None
+        while outer in slots:
+            chars[outer] -= p.chars
+            outer = slots[outer].outer
+    inner = defaultdict(list)
+    for p in slots.values():
+        if chars[p.token] > 0:
+            inner[p.outer].append(p)
+    size = lambda p: chars[p.token] / p.times
+    weight = lambda p: size(p) * (1000 if p.kind == ARTICLE else 1)
+    at, left = 0, set()
+    while inner[at]:
+        top = max(inner[at], key=weight)
+        beside = chars[at] - sum(chars[p.token] for p in inner[at])
+        least = weight(top) * SHARE
+        if beside / slots[at].times >= least or top.times > 1.5 * top.pages:
+            break
+        large = {p.token for p in inner[at] if p is top or size(p) >= least}
+        if large == {top.token} and top.kind == ARTICLE:
+            return large, {0}
+        left |= {p.token for p in inner[at]} - large
+        if len(large) > 1:
+            return large, left
+        at = top.token
+    return {at}, left
 
 
 def count_tokens(pages: DataFrame) -> DataFrame:
-    """``host``, ``page``, ``token``, ``element`` and ``times`` of every token.
+    """Every token of every page, with how often it occurs and its text.
 
     ``pages`` has ``host``, ``page`` and ``html``. Elements are counted where
-    they enclose text; the page itself counts as an element.
+    they enclose text; the page itself counts as an element. Furniture is never
+    main text, so its tokens are not needed.
     """
-    names = ["host", "page", "token", "element", "times"]
+    names = ["host", "page", "token", "kind", "outer", "times", "chars"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for host, page, html in zip(*(batch.column(c) for c in ("host", "page", "html")),
                                         strict=True):
-                blocks = read_blocks(html.as_py())
-                elements = {p[:i] for p in {b.place for b in blocks}
-                            for i in (m.start() for m in re.finditer("/|$", p))}
-                inside = Counter(b.place for b in blocks)
-                rows = [(_token(e), True, inside.get(e, 1)) for e in elements | {""}]
-                rows += [(_token(b.place, b.text), False, n) for b, n in Counter(blocks).items()]
-                token, element, times = zip(*rows, strict=True)
+                blocks = [b for b in read_blocks(html.as_py()) if not b.element.furniture]
+                if not blocks:
+                    continue
+                lines: dict[int, list] = {}
+                for b in blocks:
+                    line = lines.setdefault(b.token, [LINE, b.element.slot.place, 0, 0])
+                    line[2] += 1
+                    line[3] += len(b.text)
+                rows = [(p.token, p.kind, p.outer, p.times, p.chars) for p in measure(blocks)]
+                rows += [(token, *line) for token, line in lines.items()]
+                token, kind, outer, times, chars = zip(*rows, strict=True)
                 yield pa.record_batch(
                     [pa.array([host.as_py()] * len(rows), pa.string()),
                      pa.array([page.as_py()] * len(rows), pa.int64()),
-                     pa.array(token, pa.int64()), pa.array(element), pa.array(times, pa.int32())],
-                    names=names)
-    return pages.mapInArrow(scan, "host string, page long, token long, element boolean, times int")
+                     pa.array(token, pa.int64()), pa.array(kind, pa.int32()),
+                     pa.array(outer, pa.int64()), pa.array(times, pa.int64()),
+                     pa.array(chars, pa.int64())], names=names)
+    return pages.mapInArrow(scan, "host string, page long, token long, kind int, outer long, "
+                                  "times long, chars long")
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The lines of text in each ``host``'s template, as ``template`` hashes.
+    """The template of each ``host``: its ``lines``, and slots ``kept`` and ``left`` out.
 
     Occurrence vectors are compared by the sum of a hash over page and count.
     All tokens of a class occur on one page and a template's classes on most
     pages, so a template is at most twice as long as a page.
     """
-    vectors = (count_tokens(pages).groupBy("host", "token", "element")
-               .agg(F.count("*").alias("pages"),
-                    F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector")))
+    vectors = (count_tokens(pages).groupBy("host", "token", "kind", "outer")
+               .agg(F.count("*").alias("pages"), F.sum("times").alias("times"),
+                    F.sum("chars").alias("chars"),
+                    F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"))
+               .where(F.col("pages") >= MIN_PAGES))
     classes = (vectors.groupBy("host", "vector", "pages")
-               .agg(F.bool_or("element").alias("holds_element"),
-                    F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("lines"))
-               .where((F.col("pages") >= MIN_PAGES) & F.col("holds_element")))
-    sizes = vectors.where(F.col("token") == _token("")).select("host", F.col("pages").alias("all"))
-    return (classes.where(F.size("lines") > 0).join(sizes, "host")
-            .where(F.col("pages") * 2 > F.col("all"))
-            .groupBy("host").agg(F.flatten(F.collect_list("lines")).alias("template")))
+               .agg(F.max("kind").alias("kind"),
+                    F.collect_list(F.struct(*Part._fields)).alias("parts"))
+               .where(F.col("kind") > LINE))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("all"))
+    parts = (classes.join(sizes, "host").where(F.col("pages") * 2 > F.col("all"))
+             .groupBy("host").agg(F.flatten(F.collect_list("parts")).alias("parts")))
+
+    def nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[Part(**p) for p in parts.as_py()] for parts in batch.column("parts")]
+            chosen = [choose_slots(parts) if any(p.token == 0 for p in parts) else ((), ())
+                      for parts in found]
+            ids = pa.list_(pa.int64())
+            yield pa.record_batch(
+                [batch.column("host"),
+                 pa.array([[p.token for p in parts if p.kind == LINE] for parts in found], ids),
+                 pa.array([list(kept) for kept, _ in chosen], ids),
+                 pa.array([list(left) for _, left in chosen], ids)],
+                names=["host", "lines", "kept", "left"])
+    return parts.mapInArrow(nest, "host string, lines array<long>, kept array<long>, "
+                                  "left array<long>")
 
 
-def main_text(html: str | None, template: set[int]) -> str:
-    """The lines in the slots of a page that hold its main text.
+def _in_slots(blocks: list[Block], kept: set[int], left: set[int]) -> list[Block]:
+    """The blocks in the slots ``kept``, and those around them but not ``left`` out.
 
-    An ``article`` or ``main`` element is the content slot of its template, and
-    lines recurring in it are content too. Pages without one give all slots
-    outside page furniture.
+    A heading before the slots belongs to them, with what lies between.
+    """
+    known: dict[Element, bool | None] = {}
+
+    def verdict(e: Element) -> bool | None:
+        path = []
+        while e and e not in known and e.place not in kept and e.place not in left:
+            path.append(e)
+            e = e.parent
+        found = None if e is None else known[e] if e in known else e.place in kept
+        known.update(dict.fromkeys(path, found))
+        return found
+
+    verdicts = [verdict(b.element) for b in blocks]
+    if True not in verdicts:
+        return []
+    first = verdicts.index(True)
+    headings = [i for i, b in enumerate(blocks) if b.element.name == "h1"]
+    before = [i for i in headings if i < first]
+    start = before[-1] if before and not any(verdicts[i] for i in headings) else first
+    return [b for i, b in enumerate(blocks) if verdicts[i] is not False or start <= i < first]
+
+
+def main_text(html: str | None, lines: set[int], kept: set[int], left: set[int]) -> str:
+    """The main text of a page, by the template of its host.
+
+    Where the template does not tell the slots apart, or the page has no text
+    in them, the slots are chosen by this page alone.
     """
-    blocks = [b for b in read_blocks(html) if not b.furniture]
-    inside = [b for b in blocks if b.article]
-    kept = inside or [b for b in blocks if _token(b.place, b.text) not in template]
-    return "\n\n".join(b.text for b in kept)
+    blocks = [b for b in read_blocks(html) if not b.element.furniture]
+
+    def chosen(blocks: list[Block]) -> list[Block]:
+        return (0 not in kept and _in_slots(blocks, kept, left)
+                or _in_slots(blocks, *choose_slots(measure(blocks))))
+
+    length = lambda blocks: sum(len(b.text) for b in blocks)
+    found = chosen([b for b in blocks if b.token not in lines] if lines else blocks)
+    if lines and length(found) < LEAST_LEFT * length(blocks):
+        whole = chosen(blocks)
+        if length(found) < LEAST_LEFT * length(whole):
+            found = whole
+    return "\n\n".join(b.text for b in found)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -177,8 +349,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     if there are none) and ``n_chars``, its length in characters.
 
     Null pages count as empty. Pages without a URL share a template of their
-    own. Hosts with fewer than three pages show no recurring text, so only
-    their elements tell the slots apart. Repeated rows are read one by one,
+    own. Hosts with fewer than three pages show no recurring text, so their
+    slots are chosen page by page. Repeated rows are read one by one,
     other columns are ignored, and no rows give no rows.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
@@ -192,11 +364,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), set(t.as_py() or ())) for h, t in zip(
-                batch.column("html"), batch.column("template"), strict=True)]
+            texts = [main_text(html.as_py(), *(set(ids.as_py() or ()) for ids in template))
+                     for html, *template in zip(*(batch.column(c) for c in (
+                         "html", "lines", "kept", "left")), strict=True)]
             yield pa.record_batch(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return (rows.join(templates, "host", "left")
+            .select("page_id", "url", "html", "lines", "kept", "left")
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))

@@ -92,3 +92,22 @@ def test_template_lines_go_and_the_slots_stay(spark):
     assert (got[11].text, got[11].n_chars) == ("", 0)
     assert got[12].text == "A\n\nWeekly letters"
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def texts(spark, **hosts):  # pages of made-up hosts
+    rows = [(i, f"http://{host}/{i}", html) for host, pages in hosts.items()
+            for i, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    found = {(r.url.split("/")[2], r.page_id): r.text for r in got.collect()}
+    return {host: [found[host, i] for i in range(len(pages))] for host, pages in hosts.items()}
+
+
+STORIES = [f"Story {i} " + f"tells of town {i}. " * 9 + "End" for i in range(5)]
+
+
+def test_recurring_lines_in_an_article_go_but_copies_stay(spark):
+    notice = "<article><p>{}<div><p>Get our app</div><p>Bye {}</article><p>Outside"
+    got = texts(spark, notices=[notice.format(s, i) for i, s in enumerate(STORIES)],
+                copies=[f"<article><p>{STORIES[0]}<p>More</article>"] * 4)
+    assert got["notices"] == [f"{s}\n\nBye {i}" for i, s in enumerate(STORIES)]
+    assert got["copies"] == [f"{STORIES[0]}\n\nMore"] * 4
