@@ -50,6 +50,7 @@ BLOCKS = frozenset(
 # Paragraph-like elements whose end tags are often left out.
 _LOOSE = frozenset("dd dt h1 h2 h3 h4 h5 h6 hr li p td th tr".split())
 FURNITURE = frozenset("aside footer head nav".split())
+# Whole names; they do not count on elements around the heading or story.
 FURNITURE_NAMES = frozenset(
     "ad ad-banner ad-container ad-slot ads advert advertisement adverts banner breadcrumb "
     "breadcrumbs comment comment-list comments comments-area consent cookie cookie-banner "
@@ -84,8 +85,9 @@ class Element:
         self.slot = self if name in KINDS else parent.slot
         self.in_article = parent.in_article or name in ("article", "main")
         self.furniture = name in FURNITURE
-        self.named = (name == "form" or name == "header" and not self.in_article
-                      or not FURNITURE_NAMES.isdisjoint(names))
+        self.named = name not in ("article", "main") and (
+            name == "form" or name == "header" and not self.in_article
+            or not FURNITURE_NAMES.isdisjoint(names))
 
     @property
     def kind(self) -> int:
@@ -142,21 +144,36 @@ def read_blocks(html: str | None) -> list[Block]:
             stack.pop()
         if name != "hr":
             names = [w for m in _NAMES.finditer(tag[5])
-                     for w in (m[1] or m[2] or m[3] or "").lower().replace("-", " ").split()] if tag[5] else []
+                     for w in (m[1] or m[2] or m[3] or "").lower().split()] if tag[5] else []
             stack.append(Element(len(elements), name, stack[-1], names))
             elements.append(stack[-1])
     held.append(html[at:])
     close()
-    _mark_furniture(elements)
+    _mark_furniture(elements, blocks)
     return blocks
 
 
-def _mark_furniture(elements: list[Element]) -> None:
+def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
     for e in reversed(elements[1:]):
         if not e.furniture:
             e.parent.chars += e.chars
+
+    def clear(inner: Iterable[Element]) -> None:
+        for e in inner:
+            while e := e.parent:
+                e.named = False
+
+    if any(e.named for e in elements):
+        clear(e for e in elements if e.chars and (
+            e.name in ("h1", "main") or e.name == "article" and e.chars * 2 > elements[0].chars))
+    fixed = [e.furniture for e in elements]
     for e in elements[1:]:
         e.furniture = e.furniture or e.named or e.parent.furniture
+    if blocks and all(b.element.furniture for b in blocks):
+        # Names that leave no text at all stand on a wrapper of the whole page.
+        clear(e for e in elements if e.name == "p" and e.chars)
+        for e in elements[1:]:
+            e.furniture = fixed[e.number] or e.named or e.parent.furniture
 
 
 class Part(NamedTuple):

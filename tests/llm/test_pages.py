@@ -111,3 +111,15 @@ def test_recurring_lines_in_an_article_go_but_copies_stay(spark):
                 copies=[f"<article><p>{STORIES[0]}<p>More</article>"] * 4)
     assert got["notices"] == [f"{s}\n\nBye {i}" for i, s in enumerate(STORIES)]
     assert got["copies"] == [f"{STORIES[0]}\n\nMore"] * 4
+
+
+def test_names_do_not_hide_the_story(spark):
+    layouts = {"body": "<body class='right-sidebar'><div>{}</div>",
+               "part": "<div class='content-sidebar-wrap'><p>{}</div>",
+               "article": "<article id='share-prices' class='share'><p>{}</article>",
+               "around": "<form><div class='widget'><article><p>{}</article></div></form><p>x",
+               "wrapper": "<div class='sidebar'><div><p>{}</div></div>"}
+    ad = "<div class='wide ad'>Buy {}</div>"
+    got = texts(spark, **{name: [(layout + ad).format(s, i) for i, s in enumerate(STORIES)]
+                          for name, layout in layouts.items()})
+    assert got == dict.fromkeys(layouts, STORIES)
