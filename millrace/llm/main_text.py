@@ -224,7 +224,7 @@ def choose_slots(parts: Iterable[Part]) -> tuple[set[int], set[int]]:
         if chars[p.token] > 0:
             inner[p.outer].append(p)
     size = lambda p: chars[p.token] / p.times
-    weight = lambda p: size(p) * (1000 if p.kind == ARTICLE else 1)
+    weight = lambda p: size(p) * (2 if p.kind > SLOT and p.times == p.pages else 1)
     at, left = 0, set()
     while inner[at]:
         top = max(inner[at], key=weight)

@@ -113,6 +113,17 @@ def test_recurring_lines_in_an_article_go_but_copies_stay(spark):
     assert got["copies"] == [f"{STORIES[0]}\n\nMore"] * 4
 
 
+def test_the_story_is_found_beside_teasers_in_articles(spark):
+    cards = "".join(f"<article class='card'><p>Teaser {{0}}{c}</article>" for c in "abc")
+    plain = "<body><div class='top'><h1>Head {0}</h1></div><div class='text'><p>{1}</div>"
+    pages = [(plain + f"<div>{cards}</div>").format(i, s) for i, s in enumerate(STORIES)]
+    got = texts(spark, many=pages, one=pages[:1],
+                flat=[("<main><div>{1}</div>" + cards).format(i, s) for i, s in enumerate(STORIES)])
+    assert got["many"] == [f"Head {i}\n\n{s}" for i, s in enumerate(STORIES)]
+    assert got["one"] == got["many"][:1]
+    assert got["flat"] == STORIES
+
+
 def test_names_do_not_hide_the_story(spark):
     layouts = {"body": "<body class='right-sidebar'><div>{}</div>",
                "part": "<div class='content-sidebar-wrap'><p>{}</div>",
