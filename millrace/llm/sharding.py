@@ -14,8 +14,10 @@ ROW_OVERHEAD = 16
 def interleave_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Cut ``docs`` into ``shards`` parts of equal row counts and equal mixture.
 
-    Rows of a source are put in a seeded random order; a row's place in it,
-    divided by the size of its source, is its fractional rank. Sorting all rows
+    Rows of a source are put in a seeded random order and dealt in turn to as
+    many piles as there are shards, so that repeats of a row, which follow each
+    other, part. A row's place in these piles, one after the other, divided by
+    the size of its source, is its fractional rank. Sorting all rows
     by that rank interleaves the sources in proportion, and equal cuts of the
     sorted rows are the shards, so each holds its share of every source to
     within a few rows. Places count from an offset below 1 that differs by source,
@@ -40,7 +42,9 @@ def interleave_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataF
     rows = running_total(rows, ["__source"], "__cut", ["__hash"], one,
                          "__rank", "__of_source")
     offset = F.pmod(F.xxhash64(F.lit(seed), "__source"), F.lit(1 << 20)) / (1 << 20)
-    rows = (rows.withColumn("__share", (F.col("__rank") + offset) / F.col("__of_source"))
+    dealt = F.expr(f"__rank % {shards} * (__of_source div {shards}) + __rank div {shards} "
+                   f"+ least(__rank % {shards}, __of_source % {shards})")
+    rows = (rows.withColumn("__share", (dealt + offset) / F.col("__of_source"))
             .withColumn("__cut", slice_of_share(F.col("__share"))))
     rows = running_total(rows, [], "__cut", ["__share", "__hash"], one,
                          "__place", "__rows")

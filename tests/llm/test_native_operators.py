@@ -145,6 +145,18 @@ def test_sources_of_one_row_spread_over_all_shards(spark):
     assert len(small) == 8 and all(190 < r["count"] < 310 for r in small)
 
 
+def test_repeats_spread_over_the_shards(spark):
+    docs = spark.range(3000).selectExpr(
+        "if(id < 2000, id, if(id < 2960, id div 2, -1)) as doc_id",
+        "if(id < 2000, 'big', 'small') as source", "'text' as text")
+    shards = defaultdict(list)
+    for r in interleave_into_shards(docs, 8).where("source = 'small'").collect():
+        shards[r.doc_id].append(r.shard)
+    many = Counter(shards.pop(-1))
+    assert len(many) == 8 and max(many.values()) <= 7
+    assert sum(a == b for a, b in shards.values()) <= 0.02 * len(shards)
+
+
 def test_shards_of_odd_rows(odd_docs, no_docs):
     got = interleave_into_shards(odd_docs, 4)
     assert len(set(got.columns)) == len(got.columns)
