@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.centroids import cluster_vectors
+from millrace.llm.codebooks import compress_vectors
 from millrace.llm.decontaminate import find_passages
 from millrace.llm.exact_dedup import DigestIndex
 from millrace.llm.main_text import extract_main_text
@@ -92,6 +94,16 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A short code for every embedding, with its error."""
+    return compress_vectors(scan_table(spark, root, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The centroid that every embedding belongs to."""
+    return cluster_vectors(scan_table(spark, root, "embeddings"))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``__row``, which tells rows apart by number and text.
 
