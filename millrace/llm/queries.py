@@ -14,6 +14,7 @@ from millrace.llm.mixing import mix_sources
 from millrace.llm.quality import score_quality
 from millrace.llm.sharding import interleave_into_shards
 from millrace.llm.simhash import near_duplicates
+from millrace.llm.similar_sets import similar_documents as group_similar
 from millrace.llm.toxicity import fit_severity, grade_toxicity
 from millrace.llm.url_filter import Rule, judge_urls
 from millrace.llm.warc import read_archives, write_archives
@@ -94,6 +95,11 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents sharing most of their shingles, for each document."""
+    return group_similar(scan_table(spark, root, "documents", ["doc_id", "text"]))
+
+
 def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     """A short code for every embedding, with its error."""
     return compress_vectors(scan_table(spark, root, "embeddings"))
