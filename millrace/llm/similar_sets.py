@@ -4,8 +4,8 @@ A document is the set of its distinct shingles. Each shingle flips one bit of a
 sketch, so two sketches differ in at most as many bits as the sets differ in
 shingles. Sets that are similar enough differ in few shingles for their size.
 Sketches of one size band have one word more than that number, so those of
-similar sets agree in a whole word, by the pigeonhole principle. Sets that share
-a word are candidates, and are compared exactly.
+similar sets agree in a whole word, by the pigeonhole principle. Of the sets that
+share a word, those whose sketches differ in few enough bits are compared exactly.
 
 Near copies of one text share words by the thousand. In each crowd they are
 compared with one member first, which mostly links them all; only members that
@@ -25,28 +25,27 @@ from pyspark.sql import functions as F
 from millrace.llm.components import connected_components
 from millrace.llm.vectors import stored
 
-_SEED = 42
-_PART = 1 << 16  # shingles hashed together
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Bands end a fifth above their start: wider ones need more words than their
 # small sets do, narrower ones put more sets into two bands.
 _BAND = 1.2
+_SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("words", pa.list_(pa.int64()))]))
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word shingles of a UTF-8 text.
 
     A-Z are lower-cased and words end at ASCII white space. Fewer words than
-    ``width`` make one shingle; no words make none.
+    ``width`` make one shingle; no words make none. Words are hashed once, and
+    the hashes of neighbours combined.
     """
     words = (text or b"").lower().split()
-    count = max(1, len(words) - width + 1) if words else 0
-    found = [np.empty(0, dtype=np.uint64)]
-    for start in range(0, count, _PART):
-        found.append(np.unique(np.fromiter(
-            (xxhash.xxh64_intdigest(b" ".join(words[i:i + width]), _SEED)
-             for i in range(start, min(count, start + _PART))), dtype=np.uint64)))
-    return np.unique(np.concatenate(found))
+    width = min(width, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    found = np.full(len(words) - width + 1 if words else 0, width, dtype=np.uint64)
+    for place in range(width):
+        found = found * _MIX + hashes[place:place + found.size]
+    return np.unique(found)
 
 
 class Bands:
@@ -68,23 +67,21 @@ class Bands:
                 apart = 2 * (after - 1) * (100 - self.percent) // (100 + self.percent)
                 yield start, apart + 1
 
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """A key for every sketch word of a set, with its band and place.
+    def sketches(self, hashes: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """The sketch of a set for every band it is in, with the band's start.
 
         Where sketches are a single word only equal sets are similar, and need
-        no key.
+        none.
         """
-        found = [np.empty(0, dtype=np.uint64)]
+        found = []
         for start, words in self.of(hashes.size):
             if words > 1:
                 sketch = np.zeros(words, dtype=np.uint64)
                 place = (hashes >> np.uint64(6)) % np.uint64(words)
                 np.bitwise_xor.at(sketch, place.astype(np.int64),
                                   np.uint64(1) << (hashes & np.uint64(63)))
-                where = np.arange(words, dtype=np.uint64) + np.uint64(start << 32)
-                mixed = (sketch ^ where * _MIX) * _MIX
-                found.append((mixed ^ mixed >> np.uint64(32)) * _MIX)
-        return np.concatenate(found).view(np.int64)
+                found.append((start, sketch.view(np.int64)))
+        return found
 
 
 def _parities(hashes: np.ndarray) -> np.ndarray:
@@ -99,7 +96,7 @@ def _identity(hashes: np.ndarray) -> int:
 
 def sketch_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, the ``size`` and identity (``node``) of the set of every row,
-    its ``keys`` and a short sketch (``low``, ``high``)."""
+    its ``sketches`` by band, and a short one (``low``, ``high``)."""
     bands = Bands(percent)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,34 +104,52 @@ def sketch_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             rows = []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py(), width)
-                rows.append((hashes.size, _identity(hashes), bands.keys(hashes),
+                found = [{"band": b, "words": w} for b, w in bands.sketches(hashes)]
+                rows.append((hashes.size, _identity(hashes), found,
                              *_parities(hashes).tolist()))
             if rows:
-                size, node, keys, low, high = zip(*rows, strict=True)
+                size, node, sketches, low, high = zip(*rows, strict=True)
                 yield pa.record_batch(
                     [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(low, pa.int64()),
+                     pa.array(sketches, _SKETCHES), pa.array(low, pa.int64()),
                      pa.array(high, pa.int64())],
-                    names=["doc_id", "size", "node", "keys", "low", "high"])
-    return docs.mapInArrow(scan, "doc_id long, size long, node long, keys array<long>, "
-                                 "low long, high long")
+                    names=["doc_id", "size", "node", "sketches", "low", "high"])
+    return docs.mapInArrow(scan, "doc_id long, size long, node long, sketches array<struct<"
+                                 "band: int, words: array<long>>>, low long, high long")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and short sketches let two sets be similar."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    apart = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("low", "high"))
+def _may_link(percent: int, size_a: Column, size_b: Column, apart: Column) -> Column:
+    """Whether two sets whose sketches have ``apart`` bits that differ may be similar."""
     return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
             & (apart * (100 + percent) <= (size_a + size_b) * (100 - percent)))
 
 
+def _short_sketches_may_link(percent: int) -> Column:
+    """:func:`_may_link` for the short sketches of ``x`` and ``y``."""
+    bits = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in ("low", "high"))
+    return _may_link(percent, F.col("x.size"), F.col("y.size"), bits)
+
+
+def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, ``band``) that their whole sketches let be
+    similar."""
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.struct("size", "sketches").alias(f"set_{name}"))
+
+    words = lambda name: F.filter(f"set_{name}.sketches", lambda s: s["band"] == F.col("band"))[0]["words"]
+    bits = F.aggregate(F.zip_with(words("a"), words("b"), lambda v, w: F.bit_count(v.bitwiseXOR(w))),
+                       F.lit(0), lambda total, n: total + n)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(_may_link(percent, F.col("set_a.size"), F.col("set_b.size"), bits))
+            .select("a", "b"))
+
+
 def verify_pairs(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int,
                  percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are similar.
 
     Only texts of sets in question are read again.
     """
-    pairs = stored(pairs.distinct(), "set_pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = stored(rows.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("chosen"))
                     .select("chosen").distinct(), "chosen_texts")
@@ -166,35 +181,42 @@ def verify_pairs(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int,
 def _with_centres(crowds: DataFrame) -> DataFrame:
     """Each member of each crowd (``x``) with the centre of the crowd (``y``): the
     one that is in the largest crowds elsewhere, as the origin of copies is."""
-    weight = crowds.groupBy("node").agg(F.sum("crowd").alias("weight"))
-    centres = (crowds.join(weight, "node").groupBy("key")
-               .agg(F.max(F.struct("weight", "node", "size", "low", "high")).alias("y")))
-    return (crowds.join(centres, "key")
-            .select(F.struct("node", "size", "low", "high").alias("x"), "y"))
+    weight = crowds.groupBy("x.node").agg(F.sum("crowd").alias("weight"))
+    centres = (crowds.join(weight, crowds.x.node == weight.node).groupBy("key")
+               .agg(F.max(F.struct("weight", "x")).alias("y")).select("key", "y.x").toDF("key", "y"))
+    return crowds.join(centres, "key")
 
 
 def link_similar_sets(rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets of :func:`sketch_sets`."""
-    order = lambda pairs: pairs.select(F.least("x.node", "y.node").alias("a"),
-                                       F.greatest("x.node", "y.node").alias("b"))
-    sets = stored(rows.where(F.size("keys") > 0).dropDuplicates(["node"]).drop("doc_id"), "sets")
-    postings = sets.select(F.explode("keys").alias("key"), "node", "size", "low", "high")
+    may_link = _short_sketches_may_link(percent)
+    sets = stored(rows.where(F.size("sketches") > 0).dropDuplicates(["node"]).drop("doc_id"), "sets")
+    postings = (sets.select(F.struct("node", "size", "low", "high").alias("x"), F.inline("sketches"))
+                .select("x", "band", F.posexplode("words").alias("place", "word"))
+                .select(F.xxhash64("band", "place", "word").alias("key"), "band", "x"))
     shared = stored(postings.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"),
                     "shared_words")
     crowds = stored(postings.join(shared, "key"), "crowds")
-    may_link = _may_link("x", "y", percent)
-    links = verify_pairs(order(_with_centres(crowds).where("x.node <> y.node").where(may_link)),
-                         rows, docs, width, percent)
+
+    def compare(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pairs = stored(pairs, "set_pairs")
+        close = stored(close_pairs(pairs, sets, percent), "close_pairs")
+        return pairs, verify_pairs(close, rows, docs, width, percent)
+
+    def named(pairs: DataFrame) -> DataFrame:
+        return (pairs.groupBy(F.least("x.node", "y.node").alias("a"),
+                              F.greatest("x.node", "y.node").alias("b")).agg(F.min("band").alias("band")))
+
+    done, links = compare(named(_with_centres(crowds).where("x.node <> y.node").where(may_link)))
     roots = connected_components(links)
-    placed = crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = (crowds.join(roots, crowds.x.node == roots.node, "left")
+              .select("key", "band", "x", F.coalesce("root", "x.node").alias("root")))
     split = (placed.groupBy("key").agg(F.min("root").alias("__least"), F.max("root").alias("__most"))
              .where("__least < __most").select("key"))
-    apart = stored(placed.join(split, "key").select(
-        "key", F.struct("node", "root", "size", "low", "high").alias("x")), "split_crowds")
-    others = apart.withColumnRenamed("x", "y")
-    more = apart.join(others, (apart.key == others.key) & (F.col("x.root") < F.col("y.root"))
-                      & may_link)
-    return links.union(verify_pairs(order(more), rows, docs, width, percent))
+    apart = stored(placed.join(split, "key"), "split_crowds")
+    others = apart.select("key", F.col("x").alias("y"), F.col("root").alias("other"))
+    more = apart.join(others, (apart.key == others.key) & (apart.root < others.other) & may_link)
+    return links.union(compare(named(more).join(done, ["a", "b"], "left_anti"))[1])
 
 
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:

@@ -64,12 +64,17 @@ def test_similar_sizes_share_a_band_with_enough_words():
                 assert any(words > most for _, words in set(bands.of(small)) & set(bands.of(large)))
 
 
-def test_sketch_words_agree_within_reach():
+def test_sketches_tell_how_far_sets_are_apart():
     draw, bands = np.random.default_rng(1), Bands(90)
     for size in (10, 19, 50, 333, 2000):
         one = np.unique(draw.integers(0, 1 << 63, size).astype(np.uint64))
         two = np.unique(np.r_[one[2 * size // 38:], draw.integers(0, 1 << 63, size // 40).astype(np.uint64)])
-        assert set(bands.keys(one)) & set(bands.keys(two))
+        others = dict(bands.sketches(two))
+        both = [(words, others[band]) for band, words in bands.sketches(one) if band in others]
+        assert both
+        for words, more in both:
+            assert (words == more).any()
+            assert np.bitwise_count(words ^ more).sum() <= np.setxor1d(one, two).size
 
 
 def test_odd_rows(odd_docs, no_docs):
