@@ -12,7 +12,7 @@ elements and classes only help to choose among them.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -27,42 +27,108 @@ from millrace.session import scratch_path
 MIN_PAGES = 3
 # A slot beside the largest is content too if it has this part of its text.
 SHARE = 1 / 3
-# With less than this part left, recurring lines are copies of a story.
-LEAST_LEFT = 1 / 10
-
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    # Browsers, too, read these as plain text to the end of a page that never ends them.
-    r"|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    # Without an end tag before the next of their kind, only the tag itself goes.
-    r"|<(noscript|template|select|button|svg)(?=[\s/>])(?!(?<=<svg)[^>]*/>)"
-    r"(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+
+_OPENING = re.compile(r"<(?:(!--)|[!?]|/(?![a-z])|(/?)([a-z][^\s/>]*))", re.I)
+# The end of a tag, or a value that may hold one.
+_STOP = re.compile(r">|=\s*+([\"'])")
+# Browsers, too, read these as plain text to the end of a page that never ends them.
+RAW = frozenset("iframe script style textarea".split())
+# Without an end tag before the next of their kind, only the tag itself goes.
+UNREAD = frozenset("button noscript select svg template".split())
 _NAMES = re.compile(
     r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NUMBER = re.compile(r"\d{3,}")
 
 BLOCKS = frozenset(
-    "address article aside blockquote body dd details div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol p pre section "
-    "summary table tbody td tfoot th thead title tr ul".split())
+    "address article aside blockquote body caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li "
+    "listing main menu nav ol optgroup option p plaintext pre search section summary table tbody "
+    "td tfoot th thead title tr ul xmp".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Paragraph-like elements whose end tags are often left out.
-_LOOSE = frozenset("dd dt h1 h2 h3 h4 h5 h6 hr li p td th tr".split())
-FURNITURE = frozenset("aside footer head nav".split())
-# Whole names; they do not count on elements around the heading or story.
-FURNITURE_NAMES = frozenset(
-    "ad ad-banner ad-container ad-slot ads advert advertisement adverts banner breadcrumb "
-    "breadcrumbs comment comment-list comments comments-area consent cookie cookie-banner "
-    "cookie-notice cookies disqus footer masthead menu modal nav navbar navigation newsletter "
-    "notice popup promo promoted related related-articles related-posts share share-buttons "
-    "sharing sidebar site-footer site-header social social-share sponsor sponsored subscribe "
-    "widget widget-area".split())
+_LOOSE = HEADINGS | frozenset("dd dt hr li option p td th tr".split())
+FURNITURE = frozenset("aside dialog footer head menu nav search".split())
+# Class names and the like are read word by word. These words tell adverts;
+ADVERTS = frozenset("ad ads advert advertisement adverts promo promoted sponsor sponsored".split())
+# these mark furniture wherever they stand in a name, those below at its end.
+FURNITURE_WORDS = ADVERTS | frozenset(
+    "breadcrumb breadcrumbs consent cookie cookies disqus masthead newsletter related".split())
+FURNITURE_ENDS = frozenset(
+    "banner comment comments discussion footer menu modal nav navbar navigation notice popup "
+    "replies responses share sharing sidebar signup social subscribe widget".split())
+# Words that only say that something is a part, and those that deny what follows.
+_PLAIN = frozenset("area bar block box buttons container holder inner item items list outer panel "
+                   "section slot thread unit wrap wrapper".split())
+_DENIED = frozenset("free has no with without".split())
+_WORDS = re.compile(r"[a-z]+")
+# The longest line taken for the name or date above a comment.
+BYLINE = 60
 
 LINE, ELEMENT, SLOT, MAIN, ARTICLE = range(5)
 KINDS = {"div": SLOT, "section": SLOT, "main": MAIN, "article": ARTICLE}
 
 
+def names_furniture(name: str, paragraph: bool = False) -> bool:
+    """Whether a class name, id or role tells furniture. On a paragraph only
+    adverts count: its text may well be about sharing or a notice."""
+    words = _WORDS.findall(name)
+    if not _DENIED.isdisjoint(words):
+        return False
+    if not (ADVERTS if paragraph else FURNITURE_WORDS).isdisjoint(words):
+        return True
+    while len(words) > 1 and words[-1] in _PLAIN:
+        words.pop()
+    return not paragraph and bool(words) and words[-1] in FURNITURE_ENDS or name == "site-header"
+
+
+def read_tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of every tag.
+
+    What is not text (comments, scripts, buttons and the like) comes as a tag
+    without a name. Each part of the page is looked at a bounded number of
+    times, however broken its tags are.
+    """
+    last, spent, at = html.rfind(">"), set(), 0
+
+    def tag_end(at: int) -> int:
+        """Behind the next ``>`` that stands in no quoted value."""
+        first = html.index(">", at)
+        while stop := _STOP.search(html, at):
+            quote = stop[1]
+            if not quote:
+                return stop.end()
+            at = stop.end()
+            if quote not in spent:
+                close = html.find(quote, at)
+                if close < 0:
+                    spent.add(quote)
+                else:
+                    at = close + 1
+        return first + 1  # a value that never ends
+
+    while m := _OPENING.search(html, at):
+        start, name = m.start(), (m[3] or "").lower()
+        if m[1]:
+            close = html.find("-->", m.end())
+            at = close + 3 if close >= 0 else len(html)
+        elif m.end() > last:
+            return  # no tag ends behind this place
+        elif not name:
+            at = html.index(">", start) + 1
+        else:
+            at = tag_end(m.end())
+            if not m[2] and name in RAW:
+                close = re.compile(rf"</{name}\s*+>", re.I).search(html, at)
+                at, name = close.end() if close else len(html), ""
+            elif name in UNREAD:
+                if not m[2] and not (name == "svg" and html[at - 2] == "/"):
+                    close = re.compile(rf"<(/?){name}(?:\s*+>|(?=[\s/]))", re.I).search(html, at)
+                    if close and close[1]:
+                        at = close.end()
+                name = ""
+        yield start, at, bool(m[2]), name, html[m.end():at - 1] if name else ""
+
+
 def _token(place: int, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{place}\n{text}") - (1 << 63)
 
@@ -85,9 +151,9 @@ class Element:
         self.slot = self if name in KINDS else parent.slot
         self.in_article = parent.in_article or name in ("article", "main")
         self.furniture = name in FURNITURE
-        self.named = name not in ("article", "main") and (
-            name == "form" or name == "header" and not self.in_article
-            or not FURNITURE_NAMES.isdisjoint(names))
+        self.named = name == "form" or name == "header" and not self.in_article or (
+            any(n.startswith("comment") for n in names) if name in ("article", "main") else
+            any(names_furniture(n, name in _LOOSE and name != "li") for n in names))
 
     @property
     def kind(self) -> int:
@@ -112,7 +178,7 @@ def read_blocks(html: str | None) -> list[Block]:
     and white space inside a line becomes one space.
     """
     elements = [Element(0, "", None, [])]
-    stack = elements[:]
+    stack, within = elements[:], Counter()
     blocks, held, at = [], [], 0
     html = html or ""
 
@@ -123,10 +189,9 @@ def read_blocks(html: str | None) -> list[Block]:
             blocks.append(Block(stack[-1], text))
             stack[-1].chars += len(text)
 
-    for tag in _TAG.finditer(html):
-        held.append(html[at:tag.start()])
-        at = tag.end()
-        name = (tag[4] or "").lower()
+    for start, end, closes, name, attributes in read_tags(html):
+        held.append(html[at:start])
+        at = end
         if name == "br":
             held.append(" ")
         if name not in BLOCKS:
@@ -135,32 +200,69 @@ def read_blocks(html: str | None) -> list[Block]:
         if name in ("html", "body"):
             if name == "body":
                 del stack[1:]
+                within.clear()
             continue
-        if tag[3]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            del stack[depth or len(stack):]
+        if closes:
+            while within[name]:
+                within[gone := stack.pop().name] -= 1
+                if gone == name:
+                    break
             continue
         while stack[-1].name in _LOOSE and name not in ("ul", "ol"):
-            stack.pop()
+            within[stack.pop().name] -= 1
         if name != "hr":
-            names = [w for m in _NAMES.finditer(tag[5])
-                     for w in (m[1] or m[2] or m[3] or "").lower().split()] if tag[5] else []
+            names = [w for m in _NAMES.finditer(attributes)
+                     for w in (m[1] or m[2] or m[3] or "").lower().split()]
             stack.append(Element(len(elements), name, stack[-1], names))
             elements.append(stack[-1])
+            within[name] += 1
     held.append(html[at:])
     close()
+    _mark_comments(elements, blocks)
     _mark_furniture(elements, blocks)
     return blocks
 
 
+def _mark_comments(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark reader comments by how they are built as furniture.
+
+    They are neighbours built alike, without headings, each a short line that is
+    no sentence (who wrote it, or when) and then text; and they follow a story.
+    """
+    first, count = [len(blocks)] * len(elements), [0] * len(elements)
+    for i, b in enumerate(blocks):
+        number = b.element.number
+        first[number], count[number] = min(first[number], i), count[number] + 1
+    headed = [e.name in HEADINGS for e in elements]
+    for e in reversed(elements[1:]):
+        outer = e.parent.number
+        first[outer] = min(first[outer], first[e.number])
+        count[outer] += count[e.number]
+        headed[outer] = headed[outer] or headed[e.number]
+    story = next((i for i, b in enumerate(blocks) if len(b.text) > BYLINE), len(blocks))
+    alike = defaultdict(list)
+    for e in elements[1:]:
+        if (e.name in ("div", "section", "article") and first[e.number] > story
+                and count[e.number] > 1 and not headed[e.number]):
+            line = blocks[first[e.number]].text
+            if len(line) <= BYLINE and line[-1] not in ".?!:":
+                alike[e.parent.number, e.place].append(e)
+    for run in alike.values():
+        for e in run if len(run) > 1 else ():
+            e.furniture = True
+
+
 def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
     for e in reversed(elements[1:]):
         if not e.furniture:
             e.parent.chars += e.chars
 
+    cleared = set()
+
     def clear(inner: Iterable[Element]) -> None:
         for e in inner:
-            while e := e.parent:
+            while (e := e.parent) and e not in cleared:
+                cleared.add(e)
                 e.named = False
 
     if any(e.named for e in elements):
@@ -210,7 +312,9 @@ def choose_slots(parts: Iterable[Part]) -> tuple[set[int], set[int]]:
 
     From the page inwards, follows the slot with the most text an occurrence
     that recurring lines do not account for. It stops where text stands beside
-    that slot, where the slot is repeated, and at an article.
+    that slot, where the slot is repeated, and at an article. Slots that hold
+    nothing but recurring lines are left out, unless that is a whole article: then
+    its pages are copies of one story.
     """
     slots = {p.token: p for p in parts if p.kind >= SLOT}
     chars = {token: p.chars for token, p in slots.items()}
@@ -219,13 +323,19 @@ def choose_slots(parts: Iterable[Part]) -> tuple[set[int], set[int]]:
         while outer in slots:
             chars[outer] -= p.chars
             outer = slots[outer].outer
+    for p in slots.values():
+        if p.kind > SLOT and not chars[p.token]:
+            outer = p.token
+            while outer in slots:
+                chars[outer] += p.chars
+                outer = slots[outer].outer
     inner = defaultdict(list)
     for p in slots.values():
         if chars[p.token] > 0:
             inner[p.outer].append(p)
     size = lambda p: chars[p.token] / p.times
     weight = lambda p: size(p) * (2 if p.kind > SLOT and p.times == p.pages else 1)
-    at, left = 0, set()
+    at, left = 0, {token for token in slots if chars[token] <= 0} if chars.get(0) else set()
     while inner[at]:
         top = max(inner[at], key=weight)
         beside = chars[at] - sum(chars[p.token] for p in inner[at])
@@ -234,7 +344,7 @@ def choose_slots(parts: Iterable[Part]) -> tuple[set[int], set[int]]:
             break
         large = {p.token for p in inner[at] if p is top or size(p) >= least}
         if large == {top.token} and top.kind == ARTICLE:
-            return large, {0}
+            return large, left | {0}
         left |= {p.token for p in inner[at]} - large
         if len(large) > 1:
             return large, left
@@ -312,10 +422,13 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                                   "left array<long>")
 
 
-def _in_slots(blocks: list[Block], kept: set[int], left: set[int]) -> list[Block]:
+def _in_slots(blocks: list[Block], kept: set[int], left: set[int],
+              lines: set[int]) -> list[Block]:
     """The blocks in the slots ``kept``, and those around them but not ``left`` out.
 
-    A heading before the slots belongs to them, with what lies between.
+    A heading before the slots belongs to them, with what lies between. Of the
+    recurring ``lines``, those between or behind others of a slot are sentences
+    of its story; the rest go, unless the page has no other lines.
     """
     known: dict[Element, bool | None] = {}
 
@@ -335,7 +448,10 @@ def _in_slots(blocks: list[Block], kept: set[int], left: set[int]) -> list[Block
     headings = [i for i, b in enumerate(blocks) if b.element.name == "h1"]
     before = [i for i in headings if i < first]
     start = before[-1] if before and not any(verdicts[i] for i in headings) else first
-    return [b for i, b in enumerate(blocks) if verdicts[i] is not False or start <= i < first]
+    found = [i for i in range(len(blocks)) if verdicts[i] is not False or start <= i < first]
+    own = next((i for i in found if blocks[i].token not in lines), None)
+    return [blocks[i] for i in found if own is None or blocks[i].token not in lines
+            or i > own and verdicts[i] and 0 not in kept]
 
 
 def main_text(html: str | None, lines: set[int], kept: set[int], left: set[int]) -> str:
@@ -345,17 +461,10 @@ def main_text(html: str | None, lines: set[int], kept: set[int], left: set[int])
     in them, the slots are chosen by this page alone.
     """
     blocks = [b for b in read_blocks(html) if not b.element.furniture]
-
-    def chosen(blocks: list[Block]) -> list[Block]:
-        return (0 not in kept and _in_slots(blocks, kept, left)
-                or _in_slots(blocks, *choose_slots(measure(blocks))))
-
-    length = lambda blocks: sum(len(b.text) for b in blocks)
-    found = chosen([b for b in blocks if b.token not in lines] if lines else blocks)
-    if lines and length(found) < LEAST_LEFT * length(blocks):
-        whole = chosen(blocks)
-        if length(found) < LEAST_LEFT * length(whole):
-            found = whole
+    found = 0 not in kept and _in_slots(blocks, kept, left, lines)
+    if not found:
+        own = [b for b in blocks if b.token not in lines] or blocks
+        found = _in_slots(blocks, *choose_slots(measure(own)), lines)
     return "\n\n".join(b.text for b in found)
 
 

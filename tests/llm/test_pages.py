@@ -1,11 +1,12 @@
 """WARC round trips and main text of pages."""
 
+import time
 from base64 import b32encode
 from hashlib import sha1
 
 import pytest
 
-from millrace.llm.main_text import extract_main_text, read_blocks
+from millrace.llm.main_text import extract_main_text, main_text, read_blocks
 from millrace.llm.warc import decode_chunks, encode_chunks, read_archives, write_archives
 from millrace.session import scratch_path
 
@@ -134,3 +135,55 @@ def test_names_do_not_hide_the_story(spark):
     got = texts(spark, **{name: [(layout + ad).format(s, i) for i, s in enumerate(STORIES)]
                           for name, layout in layouts.items()})
     assert got == dict.fromkeys(layouts, STORIES)
+
+
+@pytest.mark.parametrize("part", ["a <b ", "<a title=\"x>", "<a b='", "</", "<!", "<p class=\"", "<svg ",
+                                  "<button>", "<select><svg>", "<!--", "<div>", "</div><p>", "<a =   "])
+def test_broken_pages_take_linear_time(part):
+    html = "<h1>Head</h1>" + part * (1_000_000 // len(part))
+    start = time.process_time()
+    main_text(html, set(), set(), set())
+    assert time.process_time() - start < 6  # the quadratic way takes hours
+
+
+def test_tags_end_behind_their_values():
+    lines = lambda html: [b.text for b in read_blocks(html)]
+    assert lines("<p title='a > b'>one<p title=\"c>two<p>three") == ["one", "two", "three"]
+    assert lines("<center>Alpha</center><center>Beta</center><p x=\"'\">it's") == ["Alpha", "Beta", "it's"]
+    assert lines("</3 you > a < b <p>c") == ["a < b", "c"]
+
+
+REMARKS = "".join(f"<div class='c'><b>Reader {k}</b><p>{'I say so. ' * 9}{{0}}{k}</div>" for k in "abc")
+
+
+def test_reader_comments_go_by_name_or_build(spark):
+    story = "<article><h1>Head {0}</h1><p>{1}</p>"
+    layouts = {"named": story + "<div class='reader-comments'><p>{0} " + "so. " * 90 + "</div></article>",
+               "beside": story + "</article><div id='discussion'><p>{0} " + "so. " * 90 + "</div>",
+               "built": story + "</article><div id='x'>" + REMARKS + "</div>",
+               "inside": story + REMARKS + "</article>",
+               "article": story + "</article><article class='comment'><p>{0} so.</article>"}
+    pages = {name: [layout.format(i, s) for i, s in enumerate(STORIES)]
+             for name, layout in layouts.items()}
+    want = [f"Head {i}\n\n{s}" for i, s in enumerate(STORIES)]
+    assert texts(spark, **pages) == dict.fromkeys(layouts, want)
+    assert texts(spark, **{name: p[:1] for name, p in pages.items()}) == dict.fromkeys(layouts, want[:1])
+
+
+def test_menus_and_adverts_go_but_words_about_them_stay(spark):
+    html = ("<article><h1>Head {0}</h1><menu><li>Print {0}</menu><div class='ad-box'>Buy {0}</div>"
+            "<p class='share'>Shares of firm {0} rose.</p><p class='advert'>Sale {0}</p>"
+            "<div class='no-ads'><p>{1}</p></div><p>This is the last sentence.</p></article>")
+    got = texts(spark, many=[html.format(i, s) for i, s in enumerate(STORIES)],
+                one=[html.format(0, STORIES[0])])
+    want = [f"Head {i}\n\nShares of firm {i} rose.\n\n{s}\n\nThis is the last sentence."
+            for i, s in enumerate(STORIES)]
+    assert got == {"many": want, "one": want[:1]}
+
+
+def test_sections_and_interviews_are_no_comments():
+    parts = "".join(f"<div class='part'><h2>Part {k}</h2><p>Text {k}.</div>" for k in "ab")
+    talk = "".join(f"<div class='qa'><p>Why {k}?<p>Because of {k}.</div>" for k in "ab")
+    got = main_text(f"<article><p>{STORIES[0]}{parts}{talk}</article>", set(), set(), set())
+    assert got.split("\n\n")[1:] == ["Part a", "Text a.", "Part b", "Text b.", "Why a?", "Because of a.",
+                                     "Why b?", "Because of b."]
