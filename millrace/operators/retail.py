@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .temporal import (expand_intervals, report_days, snapshot_as_of,
@@ -95,6 +95,40 @@ def store_sales_7d(trailing: DataFrame, dim: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("sku_count")))
 
 
+_SPAN = "first: date, end: date, stock_qty: bigint, size_code: string"
+_SEGMENT = "first_day: date, end_day: date, stock: bigint, sizes: array<string>"
+
+
+def _sweep(spans) -> Column:
+    """Segments of days in which the same ``spans`` of stock are live.
+
+    Goes through the days on which a span begins or ends, with the spans live at
+    that point at hand, so the work grows with the changes of stock.
+    """
+    begins = F.transform(spans, lambda s: F.struct(s["first"].alias("day"), s.alias("span")))
+    ends = F.transform(spans, lambda s: F.struct(
+        s["end"].alias("day"), F.lit(None).cast(f"struct<{_SPAN}>").alias("span")))
+
+    def step(at, event):
+        day, live = event["day"], at["live"]
+        segment = F.struct(
+            at["day"].alias("first_day"), day.alias("end_day"),
+            F.aggregate(live, F.lit(0).cast("long"), lambda n, s: n + s["stock_qty"]).alias("stock"),
+            F.sort_array(live["size_code"]).alias("sizes"))
+        later = day > at["day"]
+        kept = F.when(later, F.filter(live, lambda s: s["end"] > day)).otherwise(live)
+        return F.struct(
+            day.alias("day"),
+            F.when(event["span"].isNull(), kept).otherwise(
+                F.array_append(kept, event["span"])).alias("live"),
+            F.when(later & (F.size(live) > 0), F.array_append(at["segments"], segment))
+            .otherwise(at["segments"]).alias("segments"))
+
+    start = F.expr(f"cast((null, array(), array()) as struct<day: date, "
+                   f"live: array<struct<{_SPAN}>>, segments: array<struct<{_SEGMENT}>>>)")
+    return F.aggregate(F.sort_array(F.concat(begins, ends)), start, step, lambda at: at["segments"])
+
+
 def size_segments(stock: DataFrame, dim: DataFrame, stores: DataFrame,
                   run_date, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Per active store and SKC: total stock and sorted sizes in stock over each
@@ -109,22 +143,11 @@ def size_segments(stock: DataFrame, dim: DataFrame, stores: DataFrame,
             "gender", "product_code", "color_code"]
     first = F.greatest(F.col("stock_date_begin"), F.lit(lo)).alias("first")
     end = F.least(F.col("stock_date_end"), F.lit(hi)).alias("end")
-    spans = (stock.filter((F.col("stock_qty") > 0) & (first < end))
-             .join(stores, "stockorg_sk").join(dim, "sku_sk")
-             .groupBy(*keys)
-             .agg(F.collect_list(F.struct(first, end, "stock_qty", "size_code")).alias("_spans"))
-             .withColumn("_cuts", F.array_sort(F.array_distinct(F.concat("_spans.first",
-                                                                         "_spans.end")))))
-    live = F.filter("_spans", lambda s: (s["first"] <= F.col("first_day"))
-                    & (F.col("first_day") < s["end"]))
-    return (spans.select(*keys, "_spans", "_cuts", F.posexplode("_cuts").alias("_i", "first_day"))
-            .withColumn("end_day", F.get("_cuts", F.col("_i") + 1))
-            .withColumn("_live", live)
-            .filter(F.size("_live") > 0)
-            .select(*keys, "first_day", "end_day",
-                    F.aggregate("_live", F.lit(0).cast("long"),
-                                lambda total, s: total + s["stock_qty"]).alias("stock"),
-                    F.sort_array("_live.size_code").alias("sizes")))
+    return (stock.filter((F.col("stock_qty") > 0) & (first < end))
+            .join(stores, "stockorg_sk").join(dim, "sku_sk")
+            .groupBy(*keys)
+            .agg(F.collect_list(F.struct(first, end, "stock_qty", "size_code")).alias("_spans"))
+            .select(*keys, F.inline(_sweep("_spans"))))
 
 
 def each_day(segments: DataFrame) -> DataFrame:

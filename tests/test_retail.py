@@ -124,3 +124,25 @@ def test_broken_runs_join_touching_and_overlapping_segments(spark):
     got = R.size_break_trend(R.broken_runs(spark.createDataFrame(rows))).orderBy("month").collect()
     assert [(r.month.month, r.broken_skcs, r.broken_days, r.mean_days, r.longest_run)
             for r in got] == [(1, 1, 2, 2.0, 2), (2, 1, 3, 3.0, 4)]
+
+
+def test_daily_changing_stock_equals_daily_expansion(spark):
+    """Sizes restocked and sold out day by day, some spans overlapping."""
+    first = dt.date(2019, 1, 1)
+    day = lambda n: first + dt.timedelta(days=n)
+    rows = [(s, 7, day(n), day(n + 1 + (n * s) % 3), (n * 5 + s) % 4) for s in range(1, 9)
+            for n in range(0, 120)]
+    stock = spark.createDataFrame(rows, "sku_sk long, stockorg_sk long, stock_date_begin date, "
+                                        "stock_date_end date, stock_qty long")
+    attrs = {c: "x" for c in R.SKU_ATTRS}
+    dim = spark.createDataFrame([Row(sku_sk=s, **{**attrs, "size_code": f"S{s}"}) for s in range(1, 9)])
+    stores = spark.createDataFrame([Row(stockorg_sk=7, main_size_org_code="z")])
+    got = R.each_day(R.size_segments(stock, dim, stores, day(110), lookback=100)).collect()
+    want = {}
+    for s, _, begin, end, qty in rows:
+        for n in range((end - begin).days):
+            if qty > 0 and day(10) <= (d := begin + dt.timedelta(days=n)) < day(110):
+                want.setdefault(d, []).append((f"S{s}", qty))
+    assert {r.day_date: (r.stock, r.sizes) for r in got} == {
+        d: (sum(q for _, q in v), sorted(s for s, _ in v)) for d, v in want.items()}
+    assert len(got) == len(want)
