@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import archived as P
 from ..operators import articles as A
 from ..operators import enrich as E
 from ..session import materialize, scratch_path
-from ..sources.sinks import write_bulk_documents
+from ..sources.sinks import append_table, write_bulk_documents
 from ..sources.tables import scan_table
 
 UNTIL = "2020-12-31"
@@ -88,9 +89,7 @@ def resolve_rewritten_links(spark: SparkSession, root: str,
 def dedupe_frontier(spark: SparkSession, root: str, t0=FRONTIER_FROM,
                     t1=FRONTIER_TO) -> DataFrame:
     """Article URLs still to visit in a fetch window."""
-    pages = _pages(spark, root)
-    links = A.extract_links(pages, _rules(spark, root))
-    return A.dedupe_frontier(links, pages, t0, t1)
+    return A.dedupe_frontier(_pages(spark, root), _rules(spark, root), t0, t1)
 
 
 def _timed(spark, root):
@@ -173,6 +172,30 @@ def paper_sentiment_by_month(spark: SparkSession, root: str) -> DataFrame:
                 (F.col("positive") - F.col("negative")) / total, 6))))
 
 
+# -------------------------------------------------------- archived papers ---
+
+def archived_articles(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Articles of papers archived as received bytes, by element paths.
+
+    Pages with text but no title are added to the table ``failures`` under
+    ``target`` as audit rows.
+    """
+    found = materialize(P.archived_articles(scan_table(spark, root, "archived_pages"),
+                                            scan_table(spark, root, "archive_rules")))
+    number, label = A.status_label(F.col("error"))
+    append_table(found.filter("error is not null").select(
+        "page_id", "url", number.alias("status"), label.alias("message")),
+        f"{target or scratch_path(spark, 'archived_articles')}/failures")
+    return A.quality_gate(found.filter("error is null"), "content").select(
+        "page_id", "site", "url", "source", "title", "content")
+
+
+def newest_issue_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles of each paper's newest issue, marking those still to fetch."""
+    return P.newest_issue_articles(scan_table(spark, root, "archived_pages"),
+                                   scan_table(spark, root, "archive_rules"))
+
+
 # ------------------------------------------------------------- site walk ---
 
 def _latest_pages(pages: DataFrame) -> DataFrame:
