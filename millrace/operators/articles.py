@@ -109,17 +109,19 @@ def seed_urls_by_date(rules: DataFrame, until) -> DataFrame:
             .select("site", "day", url.alias("url")))
 
 
+def _padded(number: str, digits) -> Column:
+    """A number with zeros in front up to ``digits``; longer ones stay whole."""
+    text = F.col(number).cast("string")
+    return F.lpad(text, F.greatest(F.length(text), as_col(digits)), "0")
+
+
 def seed_urls_by_number(rules: DataFrame) -> DataFrame:
     """Listing or issue URLs over each number-seeded site's range."""
-    n = F.col("n")
-    text = F.when(F.col("num_pad") > 0,
-                  F.lpad(n.cast("string"), F.col("num_pad"), "0")) \
-        .otherwise(n.cast("string"))
     return (rules.filter((F.col("seed_kind") == "number")
                          & (F.col("num_lo") <= F.col("num_hi")))
             .select("site", "url_template", "num_pad",
                     F.explode(F.sequence("num_lo", "num_hi")).alias("n"))
-            .select("site", "n", F.replace("url_template", F.lit("{n}"), text)
+            .select("site", "n", F.replace("url_template", F.lit("{n}"), _padded("n", "num_pad"))
                     .alias("url")))
 
 
@@ -132,8 +134,7 @@ def seed_urls_by_day_and_page(seeds: DataFrame, rules: DataFrame, lo: int, hi: i
     none.
     """
     cut = F.col("link_cut")
-    digits = F.col("n").cast("string")
-    number = F.lpad(digits, F.greatest(F.length(digits), F.lit(pad)), "0")
+    number = _padded("n", F.lit(pad))
     numbers = F.sequence(F.lit(lo), F.lit(hi)) if lo <= hi else F.array().cast("array<int>")
     return (seeds.join(rules.select("site", "link_cut").filter(cut != ""), "site")
             .filter(F.contains("url", "link_cut"))
@@ -252,20 +253,15 @@ def resolve_rewritten_links(pages: DataFrame, rules: DataFrame,
             .agg((F.min("pos") + 1).cast("int").alias("pos")))
 
 
-def dedupe_frontier(links: DataFrame, pages: DataFrame, t0, t1) -> DataFrame:
-    """Kept links from pages fetched in ``[t0, t1)``, once per URL, minus
-    URLs already fetched before ``t0``."""
+def dedupe_frontier(pages: DataFrame, rules: DataFrame, t0, t1) -> DataFrame:
+    """Kept links of pages fetched in ``[t0, t1)``, once per URL, minus URLs
+    already fetched before ``t0``. Only the pages of that time are read."""
     fetched = F.col("fetched_at")
-    window_pages = pages.filter((fetched >= F.lit(t0)) & (fetched < F.lit(t1))) \
-        .select("page_id")
-    seen = pages.filter(fetched < F.lit(t0)).select(F.col("url").alias("resolved"))
-    return (links.filter("kept").join(window_pages, "page_id", "left_semi")
-            .groupBy(F.col("resolved"))
-            .agg(F.min("page_id").alias("first_page_id"),
-                 F.count(F.lit(1)).alias("links"))
-            .join(seen, "resolved", "left_anti")
-            .withColumnRenamed("resolved", "url")
-            .select("url", "first_page_id", "links"))
+    links = extract_links(pages.filter((fetched >= F.lit(t0)) & (fetched < F.lit(t1))), rules)
+    seen = pages.filter(fetched < F.lit(t0)).select("url")
+    return (links.filter("kept").groupBy(F.col("resolved").alias("url"))
+            .agg(F.min("page_id").alias("first_page_id"), F.count(F.lit(1)).alias("links"))
+            .join(seen, "url", "left_anti"))
 
 
 # ------------------------------------------------------------- time, byline ---

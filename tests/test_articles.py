@@ -5,6 +5,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from millrace.operators import articles as A
+from millrace.operators import enrich as E
 from millrace.plans import articles as jobs
 from millrace.plans.sql import read_sql
 from millrace.sources.tables import scan_table
@@ -171,3 +172,27 @@ def test_published_in_previous(spark, data_dir, unit):
     got = jobs.published_in_previous(spark, root, str(start + step * 1.5), unit).collect()
     assert {r.page_id for r in got} == {p for p, t in times.items() if start <= t < start + step}
     assert got
+
+
+def test_numbers_longer_than_their_padding_stay_whole(spark):
+    rules = spark.createDataFrame([Row(site="s", seed_kind="number", url_template="http://a/{n}",
+                                       num_lo=9, num_hi=11, num_pad=pad) for pad in (1, 3)]
+                                  + [Row(site="t", seed_kind="number", url_template="http://b/{n}",
+                                         num_lo=7, num_hi=7, num_pad=None)])
+    assert sorted(r.url for r in A.seed_urls_by_number(rules).collect()) == [
+        "http://a/009", "http://a/010", "http://a/011", "http://a/10", "http://a/11", "http://a/9",
+        "http://b/7"]
+
+
+@pytest.mark.parametrize("block", [100_000, 2])
+def test_sentiment_counts_match_plain_python(spark, block):
+    words = [("aa", 1, 0.5), ("ab", -1, 1.1), ("ba", 1, 0.3), ("aa", -1, 0.2), ("b", 1, 2.0)]
+    texts = [(1, "aaaa baab"), (2, None), (3, ""), (4, "bbb aaa"), (4, "xyz")]
+    got = E.score_sentiment(spark.createDataFrame(texts, "i int, t string"), spark.createDataFrame(
+        words, "word string, polarity int, weight double"), "t", "i", block)
+    want = []
+    for i, t in texts:
+        p, n = (sum((t or "").count(w) * x for w, k, x in sorted(words) if k == sign) for sign in (1, -1))
+        want.append((i, round(p, 9), round(n, 9), round((p - n) / (p + n), 9) if p + n else None))
+    assert sorted((r.i, round(r.positive, 9), round(r.negative, 9), r.polarity and round(r.polarity, 9))
+                  for r in got.collect()) == sorted(want)
