@@ -148,6 +148,11 @@ def ledger_view(ledger: DataFrame) -> DataFrame:
     return ledger.select(*LEDGER_VIEW)
 
 
+def is_open() -> Column:
+    """Whether a version is the current one of a lot that still holds shares."""
+    return (F.col("effective_to") == F.lit(OPEN_END)) & (F.col("shares") > 0)
+
+
 # ---------------------------------------------------------------- trades ---
 
 def dedupe_deliveries(trades: DataFrame) -> DataFrame:
@@ -538,15 +543,13 @@ def apply_trades(ledger: DataFrame, classified: DataFrame, run_ts,
     keyed = holding(ledger)
     untouched = keyed.join(traded, POS, "left_anti").drop(POS)
     touched = keyed.join(traded, POS, "left_semi").drop(POS)
-    carried = touched.filter((F.col("effective_to") == F.lit(OPEN_END))
-                             & (F.col("shares") > 0))
+    carried = touched.filter(is_open())
     versions, fills, realised = compute_changes(classified, carried, run_ts,
                                                 bucket_shares)
     # Close the open version of every carried lot that got a new version.
     closes = (versions.groupBy(*LOT).agg(F.min("effective_from").alias("_close")))
     ts = F.lit(run_ts).cast("timestamp")
-    is_open = F.col("effective_to") == F.lit(OPEN_END)
-    hit = F.col("_close").isNotNull() & is_open
+    hit = F.col("_close").isNotNull() & (F.col("effective_to") == F.lit(OPEN_END))
     old = (touched.join(closes, LOT, "left")
            .withColumn("effective_to", F.when(hit, F.col("_close"))
                        .otherwise(F.col("effective_to")))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..operators import ledger as L
 from ..session import materialize, scratch_path
 from ..sources.published import PublishedTables
+from ..sources.published_ledger import TABLE, PublishedLedger
 from ..sources.tables import MONEY, scan_table
 
 RUN_TS = "2021-01-01 00:00:00"
@@ -273,8 +274,15 @@ def ledger_consistency_check(spark: SparkSession, root: str,
 
 def needs_reload(spark: SparkSession, root: str, tano: str = "01",
                  start=SPLIT_DAY) -> DataFrame:
-    """Whether a registrar already has versions from a date on."""
-    return L.needs_reload(full_ledger(spark, root).ledger, tano, start)
+    """Whether a registrar already has versions from a date on.
+
+    A lot opened since then answers it; redemptions are only matched without one.
+    """
+    mine = classified_trades(spark, root).filter(F.col("tano") == tano)
+    found = L.needs_reload(L.opening_versions(mine, RUN_TS), tano, start)
+    if found.first().needs_reload:
+        return found
+    return L.needs_reload(L.build_ledger(mine, RUN_TS).ledger, tano, start)
 
 
 def _window_trades(spark, root, split):
@@ -307,24 +315,20 @@ def new_position_trades(spark: SparkSession, root: str,
 
 # ------------------------------------------------------------- loads ---
 
-def _published(tables: PublishedTables) -> DataFrame:
-    return tables.read("ledger", L.ledger_schema())
-
-
 def daily_load(spark: SparkSession, ledger: DataFrame, day_trades: DataFrame,
                target: str, run_ts=RUN_TS) -> DataFrame:
-    """Apply one batch of trades to ``ledger`` and publish it to ``target``."""
-    c = L.classify_trades(L.dedupe_deliveries(day_trades))
-    tables = PublishedTables(spark, target)
-    tables.publish({"ledger": L.apply_trades(ledger, c, run_ts).ledger})
-    return _published(tables)
+    """Publish ``ledger`` to ``target`` and apply one batch of trades to it."""
+    published = PublishedLedger.at(spark, target)
+    published.replace(ledger)
+    published.load(L.classify_trades(L.dedupe_deliveries(day_trades)), run_ts)
+    return published.read()
 
 
 def ledger_daily_load(spark: SparkSession, root: str, day=SPLIT_DAY,
                       run_ts=RUN_TS, target: str | None = None) -> DataFrame:
     """The ledger after loading one day's trades of all funds onto history."""
     d = int(_d(day).strftime("%Y%m%d"))
-    existing = materialize(ledger_before(spark, root, day))
+    existing = ledger_before(spark, root, day)
     today = trades(spark, root).filter(F.col("sk_confirmdate") == d)
     return L.ledger_view(daily_load(spark, existing, today,
                                     target or scratch_path(spark, "ledger"), run_ts))
@@ -334,10 +338,9 @@ def ledger_rollback(spark: SparkSession, root: str, tano: str = "01",
                     start=SPLIT_DAY, batchno: str = "ROLLBACK",
                     run_ts=RUN_TS, target: str | None = None) -> DataFrame:
     """The full ledger with one registrar rolled back from a date."""
-    tables = PublishedTables(spark, target or scratch_path(spark, "ledger"))
-    tables.publish({"ledger": L.rollback(full_ledger(spark, root).ledger, tano, start,
-                                         batchno, run_ts)})
-    return L.ledger_view(_published(tables))
+    published = PublishedLedger.at(spark, target or scratch_path(spark, "ledger"))
+    published.replace(L.rollback(full_ledger(spark, root).ledger, tano, start, batchno, run_ts))
+    return L.ledger_view(published.read())
 
 
 def chunks(start, end, days: int = CHUNK_DAYS) -> list[tuple[dt.date, dt.date]]:
@@ -370,6 +373,7 @@ class Backfill:
                  run_ts=RUN_TS, chunk_days: int = CHUNK_DAYS):
         self.spark, self.root = spark, root
         self.tables = PublishedTables(spark, target)
+        self.ledger = PublishedLedger(self.tables)
         self.tano, self.start, self.end = tano, _d(start), _d(end)
         self.run_ts, self.chunk_days = run_ts, chunk_days
 
@@ -381,7 +385,7 @@ class Backfill:
 
     def current(self) -> DataFrame:
         """The published ledger, without rows before the first publish."""
-        return _published(self.tables)
+        return self.ledger.read()
 
     def unfilled(self) -> DataFrame:
         """Redemption shares the holding could not fill, by chunk."""
@@ -389,17 +393,18 @@ class Backfill:
 
     def roll_back_from(self, day, run: str) -> None:
         """Remove the registrar's versions and unfilled shares from ``day`` on."""
-        rolled = L.rollback(self.current(), self.tano, day,
-                            f"R{_d(day).strftime('%Y%m%d')}", self.run_ts)
+        rolled = self.ledger.rolled_back(self.tano, day, f"R{_d(day):%Y%m%d}", self.run_ts)
         later = (F.col("tano") == self.tano) & (F.col("chunk_start") >= F.lit(_d(day)))
-        self.tables.publish({"ledger": rolled, "unfilled": self.unfilled().filter(~later)},
+        self.tables.publish({TABLE: rolled, "unfilled": self.unfilled().filter(~later)},
                             tano=self.tano, run=run)
 
+    def batch(self, lo: dt.date, hi: dt.date) -> DataFrame:
+        """The trades confirmed in ``[lo, hi]``, each once and with its kind."""
+        return L.classify_trades(L.dedupe_deliveries(L.trades_in_window(self.eligible(), lo, hi)))
+
     def load(self, lo: dt.date, hi: dt.date) -> L.LoadResult:
-        """The ledger with the trades confirmed in ``[lo, hi]`` applied."""
-        batch = L.trades_in_window(self.eligible(), lo, hi)
-        return L.apply_trades(self.current(),
-                              L.classify_trades(L.dedupe_deliveries(batch)), self.run_ts)
+        """The registrar's open lots with the trades in ``[lo, hi]`` applied."""
+        return L.apply_trades(self.ledger.open_lots(self.tano), self.batch(lo, hi), self.run_ts)
 
     def as_after(self, ledger: DataFrame, hi: dt.date) -> DataFrame:
         """``ledger`` as it stood after ``hi``: the registrar's later versions
@@ -414,7 +419,8 @@ class Backfill:
         """Load the chunks in ``todo`` and publish them one after the other.
 
         Matching all their trades at once gives the same versions as chunk by
-        chunk and takes the fixed cost of a load only once.
+        chunk and takes the fixed cost of a load only once. A publish adds the
+        versions that ended in its chunk and rewrites the lots then open.
         """
         if not todo:
             return self.current()
@@ -424,8 +430,11 @@ class Backfill:
         chunk = F.date_add(start, (F.floor(F.datediff("day", start) / days) * days).cast("int"))
         short = materialize(result.unfilled("day").withColumn("chunk_start", chunk).drop("day"))
         for lo, hi in todo:
+            day = lambda c, lo=lo, hi=hi: F.col(c).between(F.lit(lo), F.lit(hi))
+            changed = self.as_after(ledger, hi).filter(
+                L.is_open() | day("effective_from") | day("effective_to"))
             self.tables.publish(
-                {"ledger": self.as_after(ledger, hi),
+                {TABLE: self.ledger.change(changed, self.ledger.open_parts(self.tano)),
                  "unfilled": before.unionByName(short.filter(F.col("chunk_start") <= F.lit(lo)))},
                 tano=self.tano, run=run, chunk=str(lo))
         return self.current()
@@ -463,7 +472,7 @@ class Backfill:
         if run is None:
             return self.run()
         todo = self.todo()
-        if todo and L.needs_reload(self.current(), self.tano, todo[0][0]).first().needs_reload:
+        if todo and self.ledger.needs_reload(self.tano, todo[0][0]):
             self.roll_back_from(todo[0][0], run)
         return self.replay(todo, run)
 
