@@ -4,7 +4,8 @@ The q-gram lemma: where a passage of n characters occurs with at most e edits,
 it shares at least n - q + 1 - e q of its q-grams with the text, and their
 diagonals (place in the text minus place in the passage) lie within e of each
 other. Shared q-grams are counted per passage in diagonal bands that overlap by
-half; only bands that reach the bound are aligned.
+half; only bands that reach the bound are aligned. Passages too short to have
+q-grams are searched for word by word, without edits.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.vectors import stored
+
 Q = 12
 EDIT_SHARE = 0.05
 _FACTOR = 0x9E3779B97F4A7C15
@@ -164,6 +168,27 @@ class PassageIndex:
                     yield number, owner, lo, hi, edits
 
 
+class ShortPassages:
+    """Passages without q-grams, found where they stand as whole words."""
+
+    def __init__(self, passages):
+        self.ids, self.finder = [], ahocorasick.Automaton()
+        for i, text in passages:
+            if text := normalise(text):
+                self.finder.add_word(text, (len(text), [*self.finder.get(text, (0, []))[1], len(self.ids)]))
+                self.ids.append(i)
+        self.finder.make_automaton()
+
+    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text number, passage number, start, end and edits (none) of every match."""
+        for number, text in enumerate(texts if self.ids else ()):
+            for last, (length, owners) in self.finder.iter(text):
+                start, end = last + 1 - length, last + 1
+                if not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum()):
+                    for owner in owners:
+                        yield number, owner, start, end, 0
+
+
 def _pieces(texts: list[str], overlap: int) -> Iterator[list[tuple[int, int, str]]]:
     """Texts gathered, and very long ones cut with an overlap, to bounded size."""
     held, size = [], 0
@@ -187,13 +212,15 @@ def find_passages(docs: DataFrame, passages: DataFrame, q: int = Q,
     ``text``. Case and white space are levelled on both sides, and up to
     ``edit_share`` of a passage's characters may be inserted, deleted or
     changed. Passages are taken in blocks of about ``block_chars``; each block
-    is indexed and sent to the executors, which scan all documents with it.
+    is indexed and sent to the executors, which scan all documents with it and
+    write what they find before the next block is read. Passages shorter than
+    ``q`` characters match where they stand unchanged as whole words, so common
+    words do not belong among them.
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` in the levelled
     text, ``edits`` and the ``passage`` as found. Repeated rows match each for
-    itself. Null and empty texts match nothing, nor do passages shorter than
-    ``q`` characters, which hold no q-gram. Other columns are ignored, and an
-    empty table on either side gives no rows.
+    itself. Null and empty texts and passages match nothing. Other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     chars = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
@@ -201,21 +228,24 @@ def find_passages(docs: DataFrame, passages: DataFrame, q: int = Q,
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     result = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        index = PassageIndex.build(
-            passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-            .select(F.col("item_id").cast("long"), "text").toLocalIterator(), q, edit_share)
-        if index:
-            result = result.union(rows.mapInArrow(_scanner(index), schema))
+        mine = [(i, t) for i, t in passages.where(
+            F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+            .select(F.col("item_id").cast("long"), "text").toLocalIterator()]
+        short = ShortPassages((i, t) for i, t in mine if len(normalise(t)) < q)
+        indexes = [i for i in (PassageIndex.build(mine, q, edit_share), short) if i and i.ids]
+        if indexes:
+            found = rows.mapInArrow(_scanner(indexes), schema)
+            result = result.union(stored(found, "passages") if blocks > 1 else found)
     return result
 
 
-def _scanner(index: PassageIndex):
+def _scanner(indexes: list[PassageIndex | ShortPassages]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             texts = [normalise(t.as_py()) for t in batch.column("text")]
             hits = [(ids[t], index.ids[p], lo, hi, edits, texts[t][lo:hi])
-                    for t, p, lo, hi, edits in index.find(texts)]
+                    for index in indexes for t, p, lo, hi, edits in index.find(texts)]
             if hits:
                 yield pa.record_batch(
                     [pa.array(c, k) for c, k in zip(zip(*hits, strict=True), (

@@ -39,7 +39,7 @@ class SeverityModel:
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
-                 max_words: int = 50_000, levels: int = 1,
+                 levels: int = 1,
                  ridge: float = 5e-5, steps: int = 1000) -> SeverityModel:
     """Fit the cumulative-link model to graded documents.
 
@@ -47,7 +47,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     At most ``max_rows`` labels, the first by a hash of the document, are used.
     Features are words and stems spread so unevenly over harmless and other documents
     that chance would produce less than one of them (a Chernoff bound over the
-    whole vocabulary), ``max_words`` at most.
+    whole vocabulary). All of them are kept; the labelled texts bound their number.
 
     Where labels only tell harmless from toxic, ``levels`` over 1 splits the
     toxic ones into that many equal grades by how many of the features they
@@ -80,7 +80,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     vocabulary = [r[0] for r in (
         counts.withColumn("surprise", surprise)
         .where(F.col("surprise") > math.log(max(2, counts.count())))
-        .orderBy(F.desc("surprise"), "word").limit(max_words).collect())]
+        .orderBy(F.desc("surprise"), "word").collect())]
     place = {w: i for i, w in enumerate(vocabulary)}
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

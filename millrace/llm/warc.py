@@ -8,11 +8,15 @@ length and decodes the chunked transfer framing of the response.
 
 from __future__ import annotations
 
+import gzip
+import io
+import re
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
+from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +27,7 @@ VERSION = "WARC/1.1"
 END = "\r\n\r\n"
 HTTP_HEAD = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              b"Transfer-Encoding: chunked\r\n\r\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*chunked", re.I | re.M)
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -123,78 +128,136 @@ _PARSED = ("record_id string, origin string, number int, total long, record_type
            "payload_bytes long, block binary, intact boolean")
 
 
-def _parse(record: bytes) -> tuple:
-    """Fields of a record from behind its first two lines."""
-    head, _, rest = record.partition(END.encode())
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
-    size = int(fields["Content-Length"])
+def _parse(head: bytes, block: bytes) -> tuple:
+    """Fields of a record; header names may come in any order and case."""
+    fields = {k.strip().lower(): v.strip() for k, _, v in (
+        line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
     number = lambda k: int(fields[k]) if k in fields else None
-    own = fields["WARC-Record-ID"]
-    return (own, fields.get("WARC-Segment-Origin-ID", own), number("WARC-Segment-Number"),
-            number("WARC-Segment-Total-Length"), fields["WARC-Type"], number("Page-ID"),
-            fields.get("WARC-Target-URI"), number("Refers-To-Page-ID"),
-            fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None,
-            number("Payload-Length"), rest[:size], len(rest) >= size)
+    size, own = number("content-length") or 0, fields.get("warc-record-id")
+    return (own, fields.get("warc-segment-origin-id", own), number("warc-segment-number"),
+            number("warc-segment-total-length"), fields.get("warc-type"), number("page-id"),
+            fields.get("warc-target-uri"), number("refers-to-page-id"),
+            fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
+            number("payload-length"), block[:size], len(block) >= size)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [f.strip().split(" ") for f in _PARSED.split(",")]
+    return pa.record_batch([pa.array(c, _ARROW[t]) for c, (_, t) in zip(
+        zip(*rows, strict=True), types, strict=True)], names=[n for n, _ in types])
+
+
+def split_records(data: IO[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Head and block of every record of an archive, by the lengths it states."""
+    while line := data.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # the empty lines between records
+        head = []
+        while (line := data.readline()).strip():
+            head.append(line.rstrip(b"\r\n"))
+        size = next((int(h.partition(b":")[2]) for h in head
+                     if h.lower().startswith(b"content-length:")), 0)
+        yield b"\r\n".join(head), data.read(size)
 
 
 def read_archives(spark: SparkSession, path: str, archive: str) -> DataFrame:
-    """Read the pages of an archive, one row for each response or revisit.
+    """Read the pages of an archive that :func:`write_archives` made.
 
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page a
-    revisit repeats), ``payload_digest``, ``payload_bytes``, ``payload`` (null
-    for revisits) and ``intact``: that all segments are there, their total
-    length is right, the framing decodes and the digest matches.
+    Its files are split among tasks at the identifier ``archive``. Returns what
+    :func:`join_segments` does.
     """
     opening = f"{VERSION}\r\nWARC-Warcinfo-ID: {archive}\r\n"
-    types = [f.strip().split(" ") for f in _PARSED.split(",")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_parse(r.as_py()) for r in batch.column("record")]
+            rows = [_parse(*r.as_py().partition(END.encode())[::2]) for r in batch.column("record")]
             if rows:
-                yield pa.record_batch(
-                    [pa.array(c, _ARROW[t]) for c, (_, t) in zip(zip(*rows, strict=True), types,
-                                                                 strict=True)],
-                    names=[n for n, _ in types])
-
-    records = (spark.read.option("lineSep", opening).text(path).where("value <> ''")
-               .select(F.col("value").cast("binary").alias("record"))
-               .mapInArrow(parse, _PARSED))
+                yield _batch(rows)
+
+    return join_segments(spark.read.option("lineSep", opening).text(path).where("value <> ''")
+                         .select(F.col("value").cast("binary").alias("record"))
+                         .mapInArrow(parse, _PARSED))
+
+
+def read_warc_files(spark: SparkSession, path: str, batch_bytes: int = 1 << 24) -> DataFrame:
+    """Read the pages of archives from other tools, plain or gzip, a task for each file.
+
+    A file must fit into an executor's memory as it is stored. Returns what
+    :func:`join_segments` does; ``page_id`` and ``refers_to`` are null.
+    """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                data = io.BytesIO(content.as_py())
+                if data.getbuffer()[:2] == b"\x1f\x8b":
+                    data = gzip.open(data)
+                rows, size = [], 0
+                for head, block in split_records(data):
+                    rows.append(_parse(head, block))
+                    size += len(block)
+                    if size > batch_bytes:
+                        yield _batch(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield _batch(rows)
+
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return join_segments(files.mapInArrow(parse, _PARSED).where(
+        "record_type in ('response', 'revisit', 'continuation')"))
+
+
+def join_segments(records: DataFrame) -> DataFrame:
+    """Join the segments of records and decode them, a row for each response or revisit.
+
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page a
+    revisit repeats), ``payload_digest``, ``payload_bytes``, ``payload`` (null
+    for revisits) and ``intact``: that all segments are there, their total
+    length is right, the framing decodes and a stated digest matches.
+    """
     # Only split records are shuffled; a record's segments are as long as its page.
     part = F.struct("number", "block", "total", "intact")
     first = lambda c: F.max(F.when(F.col("number") == 1, F.col(c))).alias(c)
     names = ["record_type", "page_id", "url", "refers_to", "payload_digest", "payload_bytes"]
     joined = (records.where("number is not null").groupBy("origin")
               .agg(*map(first, names), F.sort_array(F.collect_list(part)).alias("parts"))
-              .select(*names, F.expr("aggregate(parts, X'', (a, p) -> a || p.block)").alias("block"),
+              .select(*names, F.col("parts.block").alias("blocks"),
                       F.expr("forall(parts, p -> p.intact) and size(parts) = parts[size(parts) - 1].number "
                              "and parts[size(parts) - 1].total = "
                              "aggregate(parts, 0L, (a, p) -> a + octet_length(p.block))")
                       .alias("intact")))
-    whole = records.where("number is null").select(*names, "block", "intact")
+    whole = records.where("number is null").select(*names, F.array("block").alias("blocks"), "intact")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads, intact = [], []
-            for kind, block, digest, good in zip(*(batch.column(c).to_pylist() for c in (
-                    "record_type", "block", "payload_digest", "intact")), strict=True):
-                payload = None
-                if kind == "response":
+            payloads, sizes, intact = [], [], []
+            for kind, blocks, digest, size, good in zip(*(batch.column(c) for c in (
+                    "record_type", "blocks", "payload_digest", "payload_bytes", "intact")), strict=True):
+                payload, good, size = None, bool(good.as_py()), size.as_py()
+                if kind.as_py() == "response":
                     try:
-                        payload = decode_chunks(block.partition(END.encode())[2])
-                        good = bool(good) and payload_digest(payload) == digest
+                        payload = _payload(b"".join(blocks.as_py()))
+                        good = good and digest.as_py() in (None, payload_digest(payload))
+                        size = len(payload) if size is None else size
                     except ValueError:
                         good = False
                 payloads.append(payload)
-                intact.append(bool(good))
+                sizes.append(size)
+                intact.append(good)
             yield pa.record_batch(
-                [*(batch.column(c) for c in names), pa.array(payloads, pa.binary()),
-                 pa.array(intact)], names=[*names, "payload", "intact"])
+                [*(batch.column(c) for c in names[:-1]), pa.array(sizes, pa.int64()),
+                 pa.array(payloads, pa.binary()), pa.array(intact, pa.bool_())],
+                names=[*names, "payload", "intact"])
 
     return whole.union(joined).mapInArrow(
         decode, "record_type string, page_id long, url string, refers_to long, "
                 "payload_digest string, payload_bytes long, payload binary, intact boolean")
 
 
+def _payload(response: bytes) -> bytes:
+    """Payload of an HTTP response, without its transfer framing."""
+    head, _, body = response.partition(END.encode())
+    return decode_chunks(body) if _CHUNKED.search(head) else body
+
+
 _ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(),
           "boolean": pa.bool_()}

@@ -119,7 +119,7 @@ def test_passages_in_odd_rows(spark, odd_docs, no_docs):
          (5, " ".join(f"word{i % 977}" for i in range(149_900, 150_000)))], "item_id int, text string")
     got = sorted((r.doc_id, r.item_id, r.passage[:7]) for r in find_passages(odd_docs, items).collect()
                  if r.doc_id != 6)
-    assert got == [(1, 1, "one two"), (2, 1, "one two"), (2, 1, "one two")]
+    assert got == [(1, 1, "one two"), (2, 1, "one two"), (2, 1, "one two"), (8, 4, "x")]
     repeats = [r for r in find_passages(odd_docs, items).collect() if r.doc_id == 6]
     assert len(repeats) == 154 and {r.edits for r in repeats} == {0}
     assert len({r.start for r in repeats}) == 154
@@ -127,6 +127,18 @@ def test_passages_in_odd_rows(spark, odd_docs, no_docs):
     assert find_passages(odd_docs, items.limit(0)).count() == 0
 
 
+def test_short_passages_match_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Is it  BLUE whale?"), (2, "blue whales"), (3, None),
+                                  (4, "blue whale " + "x" * 30)], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "Blue\nwhale"), (2, "blue whale"), (3, "x" * 30), (4, " "), (5, None)],
+                                  "item_id int, text string")
+    for size in (8_000_000, 10):  # one block, and several
+        got = find_passages(docs, items, block_chars=size).collect()
+        assert sorted((r.doc_id, r.item_id, r.start, r.passage) for r in got) == [
+            (1, 1, 6, "blue whale"), (1, 2, 6, "blue whale"), (4, 1, 0, "blue whale"),
+            (4, 2, 0, "blue whale"), (4, 3, 11, "x" * 30)]
+
+
 def test_distance_over_the_index_is_refused(spark):
     with pytest.raises(ValueError):
         link_fingerprints(spark.createDataFrame([(1,)], "fp long"), distance=5)

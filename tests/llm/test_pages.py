@@ -1,5 +1,7 @@
 """WARC round trips and main text of pages."""
 
+import gzip
+import tempfile
 import time
 from base64 import b32encode
 from hashlib import sha1
@@ -7,7 +9,8 @@ from hashlib import sha1
 import pytest
 
 from millrace.llm.main_text import extract_main_text, main_text, read_blocks
-from millrace.llm.warc import decode_chunks, encode_chunks, read_archives, write_archives
+from millrace.llm.warc import (decode_chunks, encode_chunks, read_archives,
+                               read_warc_files, write_archives)
 from millrace.session import scratch_path
 
 # Made-up pages, one of which quotes an archive record.
@@ -48,6 +51,32 @@ def test_missing_segments_are_noticed(spark, pages):
     assert [r.intact for r in read_archives(spark, rest, name).collect()] == [False]
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_tools_are_read(spark, packed):
+    """Made-up records with headers in another order and case, one in two segments."""
+    page, body = b"<p>WARC/1.0</p>\r\n\r\n" * 3, b"HTTP/1.1 200 OK\r\n\r\n"
+    framed = b"HTTP/1.1 200 OK\r\ntransfer-encoding: gzip, chunked\r\n\r\n" + encode_chunks(page, 7)
+
+    def record(kind, block, **more):
+        head = {"Content-Length": len(block), "warc-type": kind, "WARC-Target-URI": "http://a.b/", **more}
+        return "WARC/1.0\r\n{}\r\n\r\n".format("\r\n".join(
+            f"{k.replace('_', '-')}: {v}" for k, v in head.items())).encode() + block + b"\r\n\r\n"
+
+    records = [record("warcinfo", b"software: x"), record("response", body + page, WARC_Record_ID="<1>"),
+               record("continuation", framed[40:], WARC_Record_ID="<3>", WARC_Segment_Origin_ID="<2>",
+                      WARC_Segment_Number=2, WARC_Segment_Total_Length=len(framed)),
+               record("response", framed[:40], WARC_Record_ID="<2>", WARC_Segment_Number=1,
+                      WARC_Payload_Digest="sha1:" + b32encode(sha1(page).digest()).decode()),
+               record("revisit", b"", WARC_Record_ID="<4>")]
+    folder = tempfile.mkdtemp(prefix="millrace-warc-")
+    with open(folder + "/x.warc", "wb") as out:
+        out.write(b"".join(map(gzip.compress, records) if packed else records))
+    got = read_warc_files(spark, folder).collect()
+    assert all(r.intact and r.url == "http://a.b/" for r in got)
+    assert sorted((r.record_type, r.payload, r.payload_bytes) for r in got) == [
+        ("response", page, len(page)), ("response", page, len(page)), ("revisit", None, None)]
+
+
 def test_no_pages_give_an_empty_archive(spark, pages):
     path = scratch_path(spark, "archive")
     name = write_archives(pages.limit(0), path)
