@@ -673,16 +673,34 @@ def group_by_position(trades: DataFrame) -> DataFrame:
             .withColumn("n_trades", F.size("trades").cast("long")))
 
 
+def single_redemption_matches(lots: DataFrame, reds: DataFrame) -> DataFrame:
+    """Slices of redemptions that are the only one of their position.
+
+    It takes lots from the first on, so each slice follows from the running sum of
+    the lots before, which :func:`prefix_sum` spreads over tasks.
+    """
+    queue = prefix_sum(lots.join(reds.select(POS, "cserialno", "q"), POS), [POS], "regdate",
+                       ["regdate", "oricserialno"], "avail", "end")
+    taken = F.least("q", "end") - (F.col("end") - F.col("avail"))
+    return (queue.withColumn("taken", taken.cast(MONEY)).filter("taken > 0")
+            .select("tano", "cserialno", "oricserialno", "taken",
+                    (F.col("avail") - F.col("taken")).cast(MONEY).alias("left")))
+
+
 def requeue_matches(lots: DataFrame, reds: DataFrame) -> DataFrame:
     """Legacy in-batch matching: a partly used lot goes to the back of the queue.
 
     ``lots`` (pos, tano, oricserialno, regdate, avail) start in the order of
     (regdate, serial); ``reds`` (pos, tano, cserialno, q) are taken in serial
-    order, each from the queue head. Every step depends on the one before it,
-    so a position is handled by one ``applyInPandas`` call. Only positions with
-    redemptions in the batch get there.
+    order, each from the queue head. With several redemptions every step depends
+    on the one before it, so such a position is handled by one ``applyInPandas``
+    call; the others go through :func:`single_redemption_matches`.
     """
-    lots = lots.join(reds.select(POS).distinct(), POS, "left_semi")
+    counts = reds.groupBy(POS).agg(F.count(F.lit(1)).alias("n"))
+    alone = single_redemption_matches(
+        lots, reds.join(counts.filter("n = 1").select(POS), POS, "left_semi"))
+    several = counts.filter("n > 1").select(POS)
+    lots, reds = (df.join(several, POS, "left_semi") for df in (lots, reds))
     key = F.to_json(POS, {"ignoreNullFields": "false"}).alias("key")
     lots = lots.select(key, "tano", "oricserialno", "regdate", "avail")
     reds = reds.select(key, "tano", "cserialno", "q")
@@ -704,9 +722,10 @@ def requeue_matches(lots: DataFrame, reds: DataFrame) -> DataFrame:
                     queue.append(lot)
         return pd.DataFrame(rows, columns=names)
 
-    return (lots.groupBy("key").cogroup(reds.groupBy("key"))
-            .applyInPandas(run, "tano string, cserialno string, oricserialno string, "
-                                "taken decimal(18,2), left decimal(18,2)"))
+    return alone.union(
+        lots.groupBy("key").cogroup(reds.groupBy("key"))
+        .applyInPandas(run, "tano string, cserialno string, oricserialno string, "
+                            "taken decimal(18,2), left decimal(18,2)"))
 
 
 __all__: Sequence[str] = [n for n in dir() if not n.startswith("_")]

@@ -235,6 +235,22 @@ def test_requeue_takes_a_used_lot_last(spark):
                    ("9", "1", 10, 0), ("9", "2", 10, 0), ("9", "3", 10, 0)]
 
 
+def test_single_redemptions_match_without_a_queue(spark):
+    D, day = Decimal, dt.date(2019, 1, 2)
+    lots = spark.createDataFrame([("01", str(i), day + dt.timedelta(days=i % 3), D(10), k)
+                                  for k in range(4) for i in range(9)],
+                                 "tano string, oricserialno string, regdate date, avail decimal(18,2), k int")
+    reds = spark.createDataFrame([("01", "50", D(25), 0), ("01", "51", D(500), 1), ("01", "52", D(20), 2)],
+                                 "tano string, cserialno string, q decimal(18,2), k int")
+    key = lambda df: df.withColumn("pos", F.struct("k"))
+    got = {}
+    for r in L.requeue_matches(key(lots), key(reds)).collect():
+        got.setdefault(r.cserialno, []).append((r.oricserialno, int(r.taken), int(r.left)))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        "50": [("0", 10, 0), ("3", 10, 0), ("6", 5, 5)], "52": [("0", 10, 0), ("3", 10, 0)],
+        "51": [(str(i), 10, 0) for i in range(9)]}
+
+
 def test_requeue_of_one_batch(spark, sf001):
     got = jobs.match_lots_requeue(spark, sf001)
     assert got.count() > 0
