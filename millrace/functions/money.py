@@ -48,3 +48,10 @@ def prorate(part, whole, amount) -> Column:
 def times_rounded(qty, price) -> Column:
     """``qty * price`` rounded half-up to 2 places (the product is exact)."""
     return F.round(as_col(qty) * as_col(price), 2).cast(MONEY)
+
+
+def mean_rounded(total, count, scale: int) -> Column:
+    """``total / count`` rounded half-up to 2 places, for a ``total`` of at most
+    ``scale`` decimal places that is not negative."""
+    num, den = _integer(as_col(total), scale), as_col(count).cast("decimal(10,0)") * 10 ** scale
+    return (_floor_div(num * 200 + den, den * 2) / 100).cast(MONEY)

@@ -240,6 +240,53 @@ def size_refill_sources(missing: DataFrame, stock: DataFrame, dim: DataFrame,
                     (-F.col("best.rank")).alias("best_source")))
 
 
+def size_break_sales_effect(complete: DataFrame, sales: DataFrame, dim: DataFrame) -> DataFrame:
+    """Daily sales of SKCs with all core sizes against those lacking some, by brand
+    and month, from each day's :func:`size_completeness`.
+
+    An SKC listed several times on a day lacks sizes if one of its rows does.
+    """
+    item = ["store_sk", *SKC, "day_date"]
+    sold = (sales.join(dim.select("sku_sk", *SKC), "sku_sk")
+            .groupBy("store_sk", *SKC, F.col("sale_date").alias("day_date"))
+            .agg(F.sum("sale_qty").alias("units")))
+    days = (complete.filter(F.col("is_fullsize").isNotNull())
+            .withColumnRenamed("stockorg_sk", "store_sk")
+            .groupBy(*item).agg(F.min("is_fullsize").alias("full"))
+            .join(sold, item, "left").withColumn("units", F.coalesce("units", F.lit(0))))
+    full, units = F.col("full"), F.col("units")
+    sums = days.groupBy("brand_code", F.trunc("day_date", "MM").alias("month")).agg(
+        F.count_if(full).alias("full_days"), F.count_if(~full).alias("broken_days"),
+        F.sum(F.when(full, units).otherwise(0)).alias("full_units"),
+        F.sum(F.when(~full, units).otherwise(0)).alias("broken_units"))
+    return sums.withColumn("full_rate", F.try_divide("full_units", "full_days")).withColumn(
+        "broken_rate", F.try_divide("broken_units", "broken_days"))
+
+
+def core_size_review(sales: DataFrame, dim: DataFrame, stores: DataFrame, rules: DataFrame,
+                     run_date, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+    """The sizes that sell best where each core-size rule applies, and how much of
+    the sales its core sizes cover. Sales without a rule are listed too."""
+    lo, hi = report_days(run_date, lookback)
+    rule = ["brand_code", "category_code", "gender", "main_size_org_code"]
+    size = (sales.filter((F.col("sale_date") >= F.lit(lo)) & (F.col("sale_date") < F.lit(hi)))
+            .groupBy("sku_sk", F.col("store_sk").alias("stockorg_sk")).agg(F.sum("sale_qty").alias("units"))
+            .join(stores, "stockorg_sk").join(dim.select("sku_sk", *rule[:3], "size_code"), "sku_sk")
+            .groupBy(*rule, "size_code").agg(F.sum("units").alias("units")))
+    core = (rules.select(*rule, F.explode("size_code").alias("size")).filter("size is not null")
+            .groupBy(*rule).agg(F.sort_array(F.collect_set("size")).alias("core_sizes")))
+    total = lambda sizes: F.aggregate(sizes, F.lit(0).cast("long"), lambda n, s: n - s["less"])
+    return (size.groupBy(*rule).agg(F.sort_array(F.collect_list(
+                F.struct((-F.col("units")).alias("less"), "size_code"))).alias("sold"))
+            .join(core, rule, "left")
+            .withColumn("core_sizes", F.coalesce("core_sizes", F.array().cast("array<string>")))
+            .select(*rule, "core_sizes", F.col("sold.size_code").alias("sizes_by_sales"),
+                    total("sold").alias("units"),
+                    total(F.filter("sold", lambda s: F.array_contains("core_sizes", s["size_code"])))
+                    .alias("core_units"))
+            .withColumn("core_share", F.try_divide("core_units", "units")))
+
+
 def full_size_counts(complete: DataFrame) -> DataFrame:
     """SKCs in stock and full-size SKCs at the report grain."""
     return (complete.withColumnRenamed("stockorg_sk", "store_sk")

@@ -110,6 +110,24 @@ def size_break_trend(spark: SparkSession, root: str, run_date=RUN_DATE,
     return R.size_break_trend(R.broken_runs(complete))
 
 
+def size_break_sales_effect(spark: SparkSession, root: str, run_date=RUN_DATE,
+                            lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
+    """What broken sizes cost: sales with all core sizes in stock against without."""
+    return R.size_break_sales_effect(
+        _complete(spark, root, run_date, lookback), scan_table(spark, root, "pos_sales"),
+        R.dimension_as_of(scan_table(spark, root, "sku_versions"), run_date))
+
+
+def core_size_review(spark: SparkSession, root: str, run_date=RUN_DATE,
+                     lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
+    """Which sizes sell best where each core-size rule applies."""
+    return R.core_size_review(
+        scan_table(spark, root, "pos_sales"),
+        R.dimension_as_of(scan_table(spark, root, "sku_versions"), run_date),
+        R.active_stores(scan_table(spark, root, "store_orgs"), run_date),
+        scan_table(spark, root, "size_rules"), run_date, lookback)
+
+
 def size_refill_sources(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
     """Warehouse stock that could refill the core sizes missing the day before."""
     warehouses = R.active_stores(scan_table(spark, root, "store_orgs"), run_date,

@@ -13,7 +13,8 @@ CASES = ["dimension_as_of", "active_stores", "brand_name_lookup",
          "trailing_sku_sales", "daily_stock_levels", "store_sales_7d",
          "sizes_on_hand", "size_completeness", "size_gap_detail",
          "full_size_counts", "selling_out_of_stock", "stockout_counts",
-         "size_break_trend", "size_refill_sources"]
+         "size_break_trend", "size_refill_sources", "size_break_sales_effect",
+         "core_size_review"]
 
 
 @pytest.mark.parametrize("name", CASES)
