@@ -264,6 +264,37 @@ def dedupe_frontier(pages: DataFrame, rules: DataFrame, t0, t1) -> DataFrame:
             .join(seen, "url", "left_anti"))
 
 
+def issue_coverage(seeds: DataFrame, pages: DataFrame, rules: DataFrame,
+                   listing: str = "metro") -> DataFrame:
+    """How many pages of each stored issue in ``seeds`` were stored, failed or were
+    never fetched.
+
+    An issue's pages are those on its host that one or two links lead to: its
+    sections and their articles. For the ``listing`` site they are its entries.
+    """
+    state = (pages.groupBy("url").agg(F.max(F.when(F.col("status") == 200, "stored").otherwise("failed"))
+                                      .alias("state")))
+    issues = (seeds.select("site", "url").distinct()
+              .join(state.filter("state = 'stored'").select("url"), "url"))
+    address = pages.select("page_id", "url")
+    host = lambda url: F.regexp_extract(url, "^((?:[^/]*/){3})", 1)
+    links = (extract_links(pages, rules).select("page_id", F.col("resolved").alias("to"))
+             .join(address, "page_id").filter((host("url") != "") & (host("url") == host("to")))
+             .select("url", "to").distinct())
+    first = issues.filter(F.col("site") != listing).join(links, "url")
+    second = first.join(links.toDF("to", "next"), "to").select("url", "site", F.col("next").alias("to"))
+    entries = explode_json_listing(pages, listing).select("page_id", F.col("url").alias("to"))
+    listed = issues.filter(F.col("site") == listing).join(address.join(entries, "page_id").drop("page_id"), "url")
+    found = (first.union(second).filter(F.col("to") != F.col("url")).union(listed.select("url", "site", "to"))
+             .distinct().join(state.toDF("to", "state"), "to", "left"))
+    count = lambda name, hit: F.count_if(hit).alias(name)
+    known = F.col("to").isNotNull()
+    return (issues.join(found, ["url", "site"], "left").groupBy("site", "url")
+            .agg(count("pages", known), count("stored", F.col("state") == "stored"),
+                 count("failed", F.col("state") == "failed"),
+                 count("unfetched", known & F.col("state").isNull())))
+
+
 # ------------------------------------------------------------- time, byline ---
 
 def _time_match(html: Column, style: Column) -> Column:

@@ -70,6 +70,11 @@ def missing_issue_pages(spark: SparkSession, root: str, until=UNTIL) -> DataFram
     return A.missing_issue_pages(_seeds(spark, root, until), pages)
 
 
+def issue_coverage(spark: SparkSession, root: str, until=UNTIL) -> DataFrame:
+    """Pages stored, failed and never fetched of every issue, to see which to crawl again."""
+    return A.issue_coverage(_seeds(spark, root, until), _pages(spark, root), _rules(spark, root))
+
+
 def explode_json_listing(spark: SparkSession, root: str) -> DataFrame:
     """Entries of stored JSON listing pages."""
     return A.explode_json_listing(_pages(spark, root))

@@ -4,9 +4,12 @@ import datetime as dt
 import glob
 import json
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from millrace.functions.html_text import extract
+from millrace.operators import articles as A
 from millrace.plans import articles as jobs
 from millrace.sources.sinks import write_bulk_documents
 
@@ -25,7 +28,9 @@ def test_titles_and_bodies_by_rule():
     assert extract(None, "div", None, None, "deep", "first", ["h1"]) == (None, None, True, True)
 
 
-def test_a_walk_reaches_linked_pages_once(spark):
+@pytest.fixture(scope="module")
+def site(spark):
+    """Pages, rules and seeds of a made-up paper and a listing site."""
     link = lambda *urls: "".join(f'<a href="{u}">x</a>' for u in urls)
     pages = [("s", "http://s/1/node_1.htm", 200, link("node_2.htm", "node_2.htm", "http://ads/x")),
              ("s", "http://s/1/node_2.htm", 200, link("c_1.htm", "c_2.htm", "c_3.htm")),
@@ -41,13 +46,25 @@ def test_a_walk_reaches_linked_pages_once(spark):
                                    ("metro", "M", "", None, None, None, "epoch")], RULES)
     seeds = spark.createDataFrame([("s", "http://s/1/node_1.htm"), ("s", "http://s/2/node_1.htm"),
                                    ("metro", "http://m/list/1")], "site string, url string")
+    return pages, rules, seeds
+
+
+def test_a_walk_reaches_linked_pages_once(site):
     got = sorted((r.kind, r.url, r.page_id, r.status, r.from_page_id)
-                 for r in jobs.walk_sites(pages, rules, seeds).collect() if r.page_id)
+                 for r in jobs.walk_sites(*site).collect() if r.page_id)
     assert got == [("article", "http://m/a", 8, 200, 7), ("article", "http://s/1/c_1.htm", 4, 200, 2),
                    ("article", "http://s/1/c_2.htm", 5, 404, 2), ("issue", "http://s/1/node_1.htm", 1, 200, None),
                    ("listing", "http://m/list/1", 7, 200, None), ("section", "http://s/1/node_2.htm", 2, 200, 1)]
 
 
+def test_coverage_counts_pages_of_stored_issues(site):
+    pages, rules, seeds = site
+    again = pages.union(pages.filter("page_id < 3").withColumn("page_id", F.col("page_id") + 50))
+    for rows in (pages, again):  # fetching a page again changes nothing
+        got = sorted(tuple(r) for r in A.issue_coverage(seeds, rows, rules).collect())
+        assert got == [("metro", "http://m/list/1", 2, 1, 0, 1), ("s", "http://s/1/node_1.htm", 4, 2, 1, 1)]
+
+
 def test_exported_files_hold_an_action_and_a_document_each(spark, tmp_dir):
     day = dt.datetime(2020, 5, 1, 8)
     articles = spark.createDataFrame([Row(source="报", content="好事。坏事！好事。", public_time=day, url=f"http://h.x/{i}",
