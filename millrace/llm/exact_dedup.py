@@ -7,14 +7,15 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.large_groups import join_groups
 from millrace.session import materialize
 
 
 class DigestIndex:
     """A table of the digests seen so far, bucketed and sorted by digest.
 
-    New batches meet it in a sort-merge join that need not shuffle or sort the
-    index. It lives in the catalog under ``name`` with its files in ``path``,
+    New batches meet it in a sort-merge join that need not shuffle the index. It
+    lives in the catalog under ``name`` with its files in ``path``,
     and outlasts the session that created it where the catalog does.
     """
 
@@ -54,8 +55,8 @@ class DigestIndex:
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         self._append(groups.join(self.read(), "digest", "left_anti")
                      .select("digest", "keep_id"))
-        decided = groups.drop("keep_id").join(self.read(), "digest")
-        return (rows.join(decided, "digest")
+        decided = materialize(groups.drop("keep_id").join(self.read(), "digest"))
+        return (join_groups(rows, decided, "digest", "group_size")
                 .select("doc_id", "keep_id", "group_size",
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         F.lower(F.hex("digest")).alias("text_sha256")))

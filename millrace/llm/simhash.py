@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
+from millrace.llm.large_groups import join_groups
 from millrace.session import materialize
 
 BYTES = 8
@@ -149,11 +150,15 @@ def near_duplicates(docs: DataFrame, width: int = 4, distance: int = MAX_DISTANC
     has a null ``component_id``. Other columns are ignored; no rows give none.
     """
     rows = materialize(add_fingerprints(docs, width))
-    prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first"),
+                                                F.count("*").alias("times")))
     roots = connected_components(link_fingerprints(prints, distance))
-    placed = (prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    named = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (rows.join(placed.join(named, "root").select("fp", "component_id"), "fp")
+    placed = materialize(prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+                         .select("fp", "first", "times", F.coalesce("root", "fp").alias("root")))
+    named = materialize(placed.groupBy("root").agg(F.min("first").alias("component_id"),
+                                                   F.count("*").alias("members")))
+    groups = materialize(join_groups(placed, named, "root", "members")
+                         .select("fp", "component_id", "times"))
+    return (join_groups(rows, groups, "fp", "times")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                     "component_id"))
