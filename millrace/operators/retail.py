@@ -19,8 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .temporal import (expand_intervals, report_days, snapshot_as_of,
-                       to_date, trailing_days)
+from .temporal import (expand_intervals, interval_contains, report_days,
+                       snapshot_as_of, to_date, trailing_days)
 
 GRAIN = ["store_sk", "brand_code", "big_class", "product_year",
          "product_quarter", "day_date"]
@@ -299,14 +299,18 @@ def selling_out_of_stock(trailing: DataFrame, stock: DataFrame, run_date,
                          lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Selling SKUs whose stock row that day is at or below zero.
 
-    Only non-positive intervals are expanded, so the stock side stays small.
-    A missing stock row does not count; overlapping rows give repeats.
+    Each selling day is looked up in the SKU's validity intervals as they are:
+    as one row per day they would be many times larger, and still be taken for
+    small enough to broadcast. A missing stock row does not count; overlapping
+    rows give repeats.
     """
-    empty = daily_stock_levels(stock.filter(F.col("stock_qty") <= 0),
-                               run_date, lookback)
-    sold = trailing.filter(F.col("qty") > 0)
-    return (sold.join(empty.withColumnRenamed("stockorg_sk", "store_sk"),
-                      ["sku_sk", "store_sk", "day_date"])
+    lo, hi = report_days(run_date, lookback)
+    empty = (stock.filter((F.col("stock_qty") <= 0) & (F.col("stock_date_begin") < F.lit(hi))
+                          & (F.col("stock_date_end") > F.lit(lo)))
+             .withColumnRenamed("stockorg_sk", "store_sk"))
+    return (trailing.filter(F.col("qty") > 0)
+            .join(empty.hint("merge"), ["sku_sk", "store_sk"])
+            .filter(interval_contains("day_date", "stock_date_begin", "stock_date_end"))
             .select("sku_sk", "store_sk", "day_date", "qty", "stock_qty"))
 
 

@@ -147,3 +147,17 @@ def test_daily_changing_stock_equals_daily_expansion(spark):
     assert {r.day_date: (r.stock, r.sizes) for r in got} == {
         d: (sum(q for _, q in v), sorted(s for s, _ in v)) for d, v in want.items()}
     assert len(got) == len(want)
+
+
+def test_selling_days_are_looked_up_in_whole_stock_intervals(spark):
+    """Long intervals without stock stay one row each; overlapping ones repeat."""
+    day = lambda n: dt.date(2019, 6, 1) + dt.timedelta(days=n)
+    trailing = spark.createDataFrame([(1, 7, day(n), n % 3) for n in range(10)],
+                                     "sku_sk long, store_sk long, day_date date, qty long")
+    stock = spark.createDataFrame(
+        [(1, 7, 0, day(-900), day(5)), (1, 7, -2, day(4), _d("9999-12-31")), (1, 7, 3, day(0), day(9))],
+        "sku_sk long, stockorg_sk long, stock_qty long, stock_date_begin date, stock_date_end date")
+    out = R.selling_out_of_stock(trailing, stock, day(10))
+    assert sorted((r.day_date, r.stock_qty) for r in out.collect()) == [
+        (day(1), 0), (day(2), 0), (day(4), -2), (day(4), 0), (day(5), -2), (day(7), -2), (day(8), -2)]
+    assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
