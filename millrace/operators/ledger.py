@@ -19,8 +19,9 @@ Python loop:
   interval and a fill interval. Both sets of start points are merged into one
   ordered list per position and each point forward-fills the lot and the
   redemption active there; no pairwise join is needed.
-* All running aggregates are two-level scans (:mod:`.scan`), so a position
-  holding a large share of all trades is spread over many tasks.
+* Only serials, days and shares are matched; what else lots and redemptions have
+  is attached to the slices. A position is matched in one task, unless it holds
+  very many trades: then two-level scans (:mod:`.scan`) spread it over many.
 * Within a lot, paid shares leave before cost-free shares, and the cost of
   proceeds under the pro-rata rule is settled with two running sums (the
   "cost remains" test can only turn from true to false).
@@ -43,7 +44,7 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import date_from_key
 from ..functions.money import MONEY, prorate, times_rounded
-from ..session import materialize
+from ..session import materialize, store
 from .relational import latest_per_key
 from .scan import forward_fill, prefix_min, prefix_sum
 
@@ -67,6 +68,9 @@ IGNORED = "ignored"
 # of shares is split into many, each scanned by its own task.
 BUCKET_SHARES = 10_000_000
 
+# Lots and redemptions up to which a position is matched in one task.
+CROWD = 100_000
+
 LEDGER_COLUMNS = [
     "tano", "cserialno", "customerid", "custtype", "sk_fundaccount",
     "sk_tradeaccount", "agencyno", "netno", "bk_fundcode", "sharetype",
@@ -317,41 +321,133 @@ def fill_redemptions(lots: DataFrame, reds: DataFrame) -> DataFrame:
             .drop("gap", "m_incl", "m_excl", "s_cum"))
 
 
-def match_fifo(lots: DataFrame, reds: DataFrame,
-               bucket_shares: int = BUCKET_SHARES) -> tuple[DataFrame, DataFrame]:
+def _overlaps(points: DataFrame) -> DataFrame:
+    """Slices from points of the cumulative-shares axis, each with the ``lot`` and
+    the redemption ``red`` (serial, p, p_end) that are active there."""
+    start, end = F.greatest("lot.p", "red.p"), F.least("lot.p_end", "red.p_end")
+    return (points.filter(F.col("lot").isNotNull() & F.col("red").isNotNull())
+            .select(F.col(f"{POS}.tano").alias("tano"), F.col("lot.serial").alias("oricserialno"),
+                    F.col("red.serial").alias("cserialno"), F.col("lot.p").alias("lot_start"),
+                    (F.col("red.p_end") - F.col("red.p")).cast(MONEY).alias("filled"),
+                    (end - start).cast(MONEY).alias("taken"),
+                    (F.col("lot.p_end") - end).cast(MONEY).alias("left"))
+            .filter("taken > 0"))
+
+
+_FILL = [POS, "tano", "cserialno", "day", "q", "filled"]
+
+
+def _match_positions(lots: DataFrame, reds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`match_fifo` with all lots and redemptions of a position in one task,
+    so that they are shuffled once."""
+    moves = (lots.select(POS, F.col("regdate").alias("day"), F.lit(0).alias("tie"),
+                         F.col("oricserialno").alias("serial"), F.col("avail").alias("n"))
+             .unionByName(reds.select(POS, "day", F.lit(1).alias("tie"),
+                                      F.col("cserialno").alias("serial"), F.col("q").alias("n"))))
+    first, here, is_red = Window.unboundedPreceding, Window.currentRow, F.col("tie") == 1
+    in_time = Window.partitionBy(POS).orderBy("day", "tie", "serial")
+    upto, before = in_time.rowsBetween(first, here), in_time.rowsBetween(first, -1)
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))).over(upto), F.lit(0))
+    short = lambda rows: F.least(F.lit(0), F.min("gap").over(rows))
+    spans = (moves.withColumn("supply", total(~is_red)).withColumn("demand", total(is_red))
+             .withColumn("gap", F.when(is_red, F.col("supply") - F.col("demand")))
+             .withColumn("p_end", F.when(is_red, F.col("demand") + short(upto))
+                         .otherwise(F.col("supply")))
+             .withColumn("p", F.when(is_red, F.col("demand") - F.col("n") + short(before))
+                         .otherwise(F.col("supply") - F.col("n"))))
+    along = Window.partitionBy(POS).orderBy("p", "tie").rowsBetween(first, here)
+    active = lambda which: F.last(F.when(which, F.struct("serial", "p", "p_end")), True).over(along)
+    points = spans.filter("p_end > p").select(POS, active(~is_red).alias("lot"),
+                                              active(is_red).alias("red"))
+    fills = spans.filter(is_red).select(
+        POS, F.col(f"{POS}.tano").alias("tano"), F.col("serial").alias("cserialno"), "day",
+        F.col("n").alias("q"), (F.col("p_end") - F.col("p")).cast(MONEY).alias("filled"))
+    return _overlaps(points), fills
+
+
+def _match_spread(lots: DataFrame, reds: DataFrame,
+                  bucket_shares: int) -> tuple[DataFrame, DataFrame]:
+    """:func:`match_fifo` with every position spread over many tasks."""
+    lots = prefix_sum(lots, [POS], "regdate", ["regdate", "oricserialno"], "avail", "p_end")
+    lots = materialize(lots.withColumn("p", F.col("p_end") - F.col("avail")))
+    reds = materialize(fill_redemptions(lots, reds))
+    lot_points = lots.select(POS, "p", F.lit(0).alias("tie"), F.struct(
+        F.col("oricserialno").alias("serial"), "p", "p_end").alias("lot_evt"))
+    red_points = reds.filter("filled > 0").select(
+        POS, F.col("f_prev").alias("p"), F.lit(1).alias("tie"), F.struct(
+            F.col("cserialno").alias("serial"), F.col("f_prev").alias("p"),
+            F.col("f_end").alias("p_end")).alias("red_evt"))
+    points = (lot_points.unionByName(red_points, allowMissingColumns=True)
+              .withColumn("_b", F.floor(F.col("p") / F.lit(bucket_shares))))
+    points = forward_fill(points, [POS], "_b", [F.col("p"), F.col("tie")],
+                          {"lot": "lot_evt", "red": "red_evt"})
+    return _overlaps(points), reds.select(*_FILL)
+
+
+def match_fifo(lots: DataFrame, reds: DataFrame, bucket_shares: int = BUCKET_SHARES,
+               crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
     """Slices of FIFO matching, and every redemption with its fill.
 
     A redemption takes from the earliest lots (by regdate, then serial) that
     still hold shares and are dated on or before its day, in order of (day,
-    serial). Returns ``(slices, filled_redemptions)``; a slice row holds the
-    lot fields under ``lot`` and the redemption fields under ``red`` plus
-    ``taken`` and ``left`` (lot shares after the slice).
+    serial). Returns ``(slices, fills)``. A slice names its redemption and lot by
+    serial and has the shares ``taken`` and ``left`` in the lot. Positions with
+    more than ``crowd`` lots and redemptions are spread over tasks.
     """
-    lot_order = [F.col("regdate"), F.col("oricserialno"), F.col("tano")]
-    lots = prefix_sum(lots, [POS], "regdate", lot_order, "avail", "c_end")
-    lots = materialize(lots.withColumn("c_start", F.col("c_end") - F.col("avail")))
-    reds = materialize(fill_redemptions(lots, reds))
+    lots = lots.select(POS, "oricserialno", "regdate", "avail")
+    reds = reds.select(POS, "tano", "cserialno", "day", "q")
+    key = F.xxhash64(POS).alias("_key")
+    crowded = materialize(lots.select(key).union(reds.select(key)).groupBy("_key").count()
+                          .filter(F.col("count") > crowd).select("_key"))
+    if crowded.isEmpty():
+        return _match_positions(lots, reds)
 
-    lot_fields = [c for c in lots.columns if c != POS]
-    red_fields = [c for c in reds.columns if c != POS]
-    lot_points = lots.select(POS, F.col("c_start").alias("p"),
-                             F.lit(0).alias("tie"),
-                             F.struct(*lot_fields).alias("lot_evt"))
-    red_points = (reds.filter(F.col("filled") > 0)
-                  .select(POS, F.col("f_prev").alias("p"), F.lit(1).alias("tie"),
-                          F.struct(*red_fields).alias("red_evt")))
-    points = (lot_points.unionByName(red_points, allowMissingColumns=True)
-              .withColumn("_b", F.floor(F.col("p") / F.lit(bucket_shares))))
-    points = forward_fill(points, [POS], "_b", [F.col("p"), F.col("tie")],
-                          {"lot": "lot_evt", "red": "red_evt"})
-    start = F.greatest(F.col("lot.c_start"), F.col("red.f_prev"))
-    end = F.least(F.col("lot.c_end"), F.col("red.f_end"))
-    slices = (points.filter(F.col("lot").isNotNull() & F.col("red").isNotNull())
-              .withColumn("taken", (end - start).cast(MONEY))
-              .filter(F.col("taken") > 0)
-              .withColumn("left", (F.col("lot.c_end") - end).cast(MONEY))
-              .select(POS, "lot", "red", "taken", "left"))
-    return materialize(slices), reds
+    def part(df: DataFrame, how: str) -> DataFrame:
+        return df.withColumn("_key", key).join(F.broadcast(crowded), "_key", how).drop("_key")
+
+    few = _match_positions(part(lots, "left_anti"), part(reds, "left_anti"))
+    many = _match_spread(part(lots, "left_semi"), part(reds, "left_semi"), bucket_shares)
+    return few[0].unionByName(many[0]), few[1].unionByName(many[1])
+
+
+def pay_redemptions(slices: DataFrame, reds: DataFrame) -> DataFrame:
+    """Attach to every slice its redemption ``red`` and the ``proceeds``.
+
+    Rule 1 is pro rata to the trade amount; the slice completing a fully filled
+    redemption takes the remainder. Rule 2 uses the unit price.
+    """
+    red = reds.select("tano", "cserialno", F.struct(
+        "tano", "cserialno", "day", "q", "amount0", "price", "rule", "srcsys", "batchno",
+        "bk_tradetype").alias("red"))
+    price = F.coalesce(F.col("red.price"), F.lit(0).cast("decimal(18,4)"))
+    q, amount, r1 = F.col("red.q"), F.col("red.amount0"), F.col("red.rule") == 1
+    per_red = Window.partitionBy("tano", "cserialno")
+    last = F.col("lot_start") == F.max("lot_start").over(per_red)
+    rest = F.sum("raw").over(per_red) - F.col("raw")
+    return (slices.join(red.hint("merge"), ["tano", "cserialno"])
+            .withColumn("raw", F.when(r1, prorate("taken", q, amount))
+                        .when(F.col("red.rule") == 2, times_rounded("taken", price))
+                        .otherwise(zero()))
+            .withColumn("proceeds", F.when(r1 & (F.col("filled") == q) & last, amount - rest)
+                        .otherwise(F.col("raw")).cast(MONEY))
+            .select("tano", "oricserialno", "red", "taken", "left", "proceeds"))
+
+
+def _in_lot():
+    """The slices of a lot in order; the lot's own row comes first."""
+    return Window.partitionBy(*LOT).orderBy("red.day", "red.cserialno")
+
+
+def with_lots(slices: DataFrame, lots: DataFrame) -> DataFrame:
+    """The versions ``lots`` and the slices taken from them, all with their ``lot``.
+
+    Both are brought together by lot once, for all that follows.
+    """
+    of_lot = {"nc0": "sharesofnocost", "spent0": "totalcostofincome", "inc0": "totalincome",
+              "inm0": "totalincmofnocost", **{c: c for c in _LOT_ATTRS}}
+    return (lots.unionByName(slices, allowMissingColumns=True)
+            .withColumn("lot", F.struct(*LOT, *[F.first(c, True).over(Window.partitionBy(*LOT)).alias(name)
+                                                for name, c in of_lot.items()])))
 
 
 def split_cost_free(slices: DataFrame) -> DataFrame:
@@ -369,46 +465,27 @@ def split_cost_free(slices: DataFrame) -> DataFrame:
 
 
 def realise(slices: DataFrame) -> DataFrame:
-    """Proceeds, cost of proceeds and cost-free proceeds of every slice.
+    """Cost of proceeds and cost-free proceeds of every slice.
 
-    Rule 1 is pro rata to the trade amount (the slice completing a fully
-    filled redemption takes the remainder) and to the lot's cost. Rule 2 uses
-    unit prices. Any other rule moves shares but no money.
+    Rule 1 is pro rata to the lot's cost, rule 2 uses unit prices. Any other rule
+    moves shares but no money.
     """
-    rule = F.col("red.rule")
     q, amount = F.col("red.q"), F.col("red.amount0")
     price = F.coalesce(F.col("red.price"), F.lit(0).cast("decimal(18,4)"))
     onv = F.coalesce(F.col("lot.orinetvalue"), F.lit(0).cast("decimal(18,4)"))
     taken, free = F.col("taken"), F.col("free")
-    r1, r2 = rule == 1, rule == 2
+    r1, r2 = F.col("red.rule") == 1, F.col("red.rule") == 2
+    before_w = _in_lot().rowsBetween(Window.unboundedPreceding, -1)
+    spent0 = F.coalesce(F.col("lot.spent0"), zero())
+    oricost = F.coalesce(F.col("lot.oricost"), zero())
     s = (slices
-         .withColumn("income_raw",
-                     F.when(r1, prorate(taken, q, amount))
-                     .when(r2, times_rounded(taken, price)).otherwise(zero()))
-         .withColumn("incmofnocost",
+         .withColumn("free_proceeds",
                      F.when(r1, prorate(free, q, amount))
                      .when(r2, times_rounded(free, price)).otherwise(zero()))
-         .withColumn("coi_prov",
-                     F.when(r1, prorate(taken, F.col("lot.orishares"),
-                                        F.col("lot.oricost")))
-                     .when(r2, times_rounded(taken - free, onv))
-                     .otherwise(zero())))
-    # Rule 1: the last slice of a fully filled redemption takes the remainder.
-    per_red = Window.partitionBy("red.tano", "red.cserialno")
-    last = F.col("lot.c_start") == F.max("lot.c_start").over(per_red)
-    rest = F.sum("income_raw").over(per_red) - F.col("income_raw")
-    s = s.withColumn(
-        "income",
-        F.when(r1 & (F.col("red.filled") == q) & last, amount - rest)
-        .otherwise(F.col("income_raw")).cast(MONEY))
-    # Cost of proceeds, in the lot's version order.
-    lot_w = Window.partitionBy("lot.tano", "lot.oricserialno").orderBy(
-        "red.day", "red.cserialno", "red.tano")
-    before_w = lot_w.rowsBetween(Window.unboundedPreceding, -1)
-    whole_w = Window.partitionBy("lot.tano", "lot.oricserialno")
-    spent0 = F.coalesce(F.col("lot.spent0"), zero())
-    oricost = F.coalesce(F.col("lot.oricost"), zero())
-    s = (s.withColumn("_ord", F.row_number().over(lot_w))
+         .withColumn("coi_prov", F.when(F.col("red").isNotNull(), F.when(
+             r1, prorate(taken, F.col("lot.orishares"), F.col("lot.oricost")))
+             .when(r2, times_rounded(taken - free, onv)).otherwise(zero())))
+         .withColumn("_ord", F.row_number().over(_in_lot()))
          .withColumn("_p_excl", spent0 + F.coalesce(
              F.sum("coi_prov").over(before_w), zero()))
          .withColumn("_pre", F.when(r1 & (oricost - F.col("_p_excl") <= 0), zero())
@@ -417,67 +494,46 @@ def realise(slices: DataFrame) -> DataFrame:
              F.sum("_pre").over(before_w), zero()))
          .withColumn("_first_rest", F.min(F.when(
              r1 & (F.col("left") <= F.col("nocost_before")), F.col("_ord")))
-             .over(whole_w))
-         .withColumn("costofincome", F.when(
+             .over(Window.partitionBy(*LOT)))
+         .withColumn("proceeds_cost", F.when(
              F.col("_first_rest").isNull() | (F.col("_ord") < F.col("_first_rest")),
              F.col("_pre"))
              .when(F.col("_ord") == F.col("_first_rest"),
                    oricost - F.col("_a_excl"))
              .otherwise(zero()).cast(MONEY)))
-    return s.drop("income_raw", "_p_excl", "_pre", "_a_excl", "_first_rest")
+    return s.drop("coi_prov", "_ord", "_p_excl", "_pre", "_a_excl", "_first_rest")
 
 
-def slice_versions(realised: DataFrame, run_ts) -> DataFrame:
-    """One new lot version per slice, with running totals per lot."""
-    lot_w = (Window.partitionBy("lot.tano", "lot.oricserialno")
-             .orderBy("red.day", "red.cserialno", "red.tano")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def lot_versions(realised: DataFrame, run_ts) -> DataFrame:
+    """All versions of the lots: the rows given as lots, and one for each slice with
+    running totals. Each ends where the lot's next one begins; the last stays open."""
+    upto = _in_lot().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_slice, ts = F.col("red").isNotNull(), F.lit(run_ts).cast("timestamp")
 
     def total(base, c):
-        return (F.coalesce(F.col(base), zero()) + F.sum(c).over(lot_w)).cast(MONEY)
+        return (F.coalesce(F.col(base), zero()) + F.sum(
+            F.when(is_slice, F.col(c))).over(upto)).cast(MONEY)
 
-    ts = F.lit(run_ts).cast("timestamp")
     cols = {
-        "tano": F.col("red.tano"), "cserialno": F.col("red.cserialno"),
-        "customerid": F.col("lot.customerid"), "custtype": F.col("lot.custtype"),
-        "sk_fundaccount": F.col("lot.sk_fundaccount"),
-        "sk_tradeaccount": F.col("lot.sk_tradeaccount"),
-        "agencyno": F.col("lot.agencyno"), "netno": F.col("lot.netno"),
-        "bk_fundcode": F.col("lot.bk_fundcode"),
-        "sharetype": F.col("lot.sharetype"), "sk_agency": F.col("lot.sk_agency"),
-        "bourseflag": F.col("lot.bourseflag"), "srcsys": F.col("red.srcsys"),
-        "batchno": F.col("red.batchno"),
-        "bk_tradetype": F.col("red.bk_tradetype"),
-        "oricserialno": F.col("lot.oricserialno"),
-        "ori_bk_tradetype": F.col("lot.ori_bk_tradetype"),
-        "regdate": F.col("lot.regdate"), "effective_from": F.col("red.day"),
-        "effective_to": F.lit(OPEN_END),
-        "orinetvalue": F.col("lot.orinetvalue"),
-        "orishares": F.col("lot.orishares"), "oricost": F.col("lot.oricost"),
+        **{c: F.col(f"lot.{c}") for c in _LOT_ATTRS},
+        **{c: F.col(f"red.{c}") for c in ("cserialno", "srcsys", "batchno", "bk_tradetype")},
+        "effective_from": F.col("red.day"),
         "lastshares": (F.col("left") + F.col("taken")).cast(MONEY),
         "shares": F.col("left"), "sharesofnocost": F.col("nocost_after"),
         "shrchg": (-F.col("taken")).cast(MONEY),
         "shrchgofnocost": (-F.col("free")).cast(MONEY), "cost": zero(),
-        "income": F.col("income"), "costofincome": F.col("costofincome"),
-        "incmofnocost": F.col("incmofnocost"),
-        "totalcost": F.col("lot.oricost"),
-        "totalincome": total("lot.inc0", "income"),
-        "totalcostofincome": total("lot.spent0", "costofincome"),
-        "totalincmofnocost": total("lot.inm0", "incmofnocost"),
+        "income": F.col("proceeds"), "costofincome": F.col("proceeds_cost"),
+        "incmofnocost": F.col("free_proceeds"), "totalcost": F.col("lot.oricost"),
+        "totalincome": total("lot.inc0", "proceeds"),
+        "totalcostofincome": total("lot.spent0", "proceeds_cost"),
+        "totalincmofnocost": total("lot.inm0", "free_proceeds"),
         "sk_audit": F.lit(0).cast("long"), "inserttime": ts, "updatetime": ts,
     }
-    return realised.select(*[v.alias(k) for k, v in cols.items()])
-
-
-def close_versions(versions: DataFrame) -> DataFrame:
-    """Each version ends where the lot's next version begins; the last stays open."""
-    w = Window.partitionBy(*LOT).orderBy(
-        "effective_from",
-        F.when(F.col("cserialno") == F.col("oricserialno"), 0).otherwise(1),
-        "cserialno")
-    return versions.withColumn(
-        "effective_to",
-        F.coalesce(F.lead("effective_from").over(w), F.lit(OPEN_END)))
+    until = F.lead("red.day").over(_in_lot())
+    cols = {c: F.when(is_slice, v).otherwise(F.col(c)) for c, v in cols.items()}
+    cols["effective_to"] = F.coalesce(until, F.lit(OPEN_END))
+    cols["updatetime"] = F.when(is_slice | until.isNotNull(), ts).otherwise(F.col("updatetime"))
+    return realised.select(*[cols.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
 
 
 # ------------------------------------------------------------ the loads ---
@@ -504,30 +560,30 @@ class LoadResult:
 
 
 def compute_changes(classified: DataFrame, carried_open: DataFrame | None,
-                    run_ts, bucket_shares: int = BUCKET_SHARES):
-    """New versions from classified trades and the open lots they may touch.
+                    run_ts, bucket_shares: int = BUCKET_SHARES, crowd: int = CROWD) -> LoadResult:
+    """All versions from classified trades and the open lots they may touch.
 
     ``carried_open`` holds the currently open versions of the touched
-    positions (or None when building from nothing). Returns the new versions
-    (effective_to set within the batch), the fills and the realised slices.
+    positions (or None when building from nothing); they are among the versions
+    returned, and end where a trade changes their lot.
     """
-    openings = opening_versions(classified, run_ts)
-    new_lots = openings.filter(F.col("shares") > 0)
-    lots_src = new_lots if carried_open is None else \
-        carried_open.select(*LEDGER_COLUMNS).unionByName(new_lots)
-    slices, fills = match_fifo(_lots_for_matching(lots_src),
-                               _redemptions(classified), bucket_shares)
-    realised = realise(split_cost_free(slices))
-    versions = close_versions(openings.unionByName(slice_versions(realised, run_ts)))
-    return versions, fills, realised
-
-
-def build_ledger(classified: DataFrame, run_ts,
-                 bucket_shares: int = BUCKET_SHARES) -> LoadResult:
+    classified = store(classified, "trades")
+    lots = opening_versions(classified, run_ts)
+    if carried_open is not None:
+        lots = carried_open.select(*LEDGER_COLUMNS).unionByName(lots)
+    reds = _redemptions(classified)
+    slices, fills = match_fifo(_lots_for_matching(lots), reds, bucket_shares, crowd)
+    realised = realise(split_cost_free(with_lots(pay_redemptions(slices, reds), lots)))
+    taken = realised.filter(F.col("red").isNotNull()).select(
+        "lot", "red", "taken", "left", "free", "nocost_after", F.col("proceeds").alias("income"),
+        F.col("proceeds_cost").alias("costofincome"), F.col("free_proceeds").alias("incmofnocost"))
+    return LoadResult(lot_versions(realised, run_ts), fills, taken)
+
+
+def build_ledger(classified: DataFrame, run_ts, bucket_shares: int = BUCKET_SHARES,
+                 crowd: int = CROWD) -> LoadResult:
     """The whole ledger from classified trades, with no prior state."""
-    versions, fills, realised = compute_changes(classified, None, run_ts,
-                                                bucket_shares)
-    return LoadResult(versions.select(*LEDGER_COLUMNS), fills, realised)
+    return compute_changes(classified, None, run_ts, bucket_shares, crowd)
 
 
 def apply_trades(ledger: DataFrame, classified: DataFrame, run_ts,
@@ -535,30 +591,19 @@ def apply_trades(ledger: DataFrame, classified: DataFrame, run_ts,
     """One incremental load of ``classified`` trades onto ``ledger``.
 
     Only open lots of positions that trade in the batch are read into the
-    matching; versions of other positions pass through once and unchanged.
-    Touched lots get new versions and their open version is closed on the
-    day of the first new one.
+    matching; all other versions pass through once and unchanged. Touched lots
+    get new versions and their open version is closed on the day of the first
+    new one.
     """
     traded = holding(classified).select(POS).distinct()
-    keyed = holding(ledger)
-    untouched = keyed.join(traded, POS, "left_anti").drop(POS)
-    touched = keyed.join(traded, POS, "left_semi").drop(POS)
-    carried = touched.filter(is_open())
-    versions, fills, realised = compute_changes(classified, carried, run_ts,
-                                                bucket_shares)
-    # Close the open version of every carried lot that got a new version.
-    closes = (versions.groupBy(*LOT).agg(F.min("effective_from").alias("_close")))
-    ts = F.lit(run_ts).cast("timestamp")
-    hit = F.col("_close").isNotNull() & (F.col("effective_to") == F.lit(OPEN_END))
-    old = (touched.join(closes, LOT, "left")
-           .withColumn("effective_to", F.when(hit, F.col("_close"))
-                       .otherwise(F.col("effective_to")))
-           .withColumn("updatetime", F.when(hit, ts).otherwise(F.col("updatetime")))
-           .select(*LEDGER_COLUMNS))
-    out = (untouched.select(*LEDGER_COLUMNS)
-           .unionByName(old)
-           .unionByName(versions.select(*LEDGER_COLUMNS)))
-    return LoadResult(out, fills, realised)
+    lots = holding(ledger.filter(is_open()))
+    result = compute_changes(classified, lots.join(traded, POS, "left_semi").drop(POS),
+                             run_ts, bucket_shares)
+    ended = ledger.filter(~F.coalesce(is_open(), F.lit(False)))
+    result.ledger = (ended.select(*LEDGER_COLUMNS)
+                     .unionByName(lots.join(traded, POS, "left_anti").select(*LEDGER_COLUMNS))
+                     .unionByName(result.ledger))
+    return result
 
 
 def rollback(ledger: DataFrame, tano: str, start, batchno: str,

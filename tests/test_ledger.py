@@ -89,6 +89,21 @@ def test_null_key_parts_match_each_other(spark):
     assert res.slices.count() == 1
 
 
+def test_crowded_positions_are_spread_and_match_the_same(spark):
+    rows = [trade(i, f"2019-01-{2 + i // 4:02d}", -1 if i % 3 == 2 else 1, 5 + i % 7, 60, 10,
+                  rule=1 if i % 2 else 2, sharetype="A" if i % 4 else None) for i in range(60)]
+    trades = L.classify_trades(L.dedupe_deliveries(frame(spark, rows)))
+    one, many = L.build_ledger(trades, TS), L.build_ledger(trades, TS, bucket_shares=20, crowd=20)
+    assert _same(one.ledger, many.ledger, L.LEDGER_COLUMNS)
+    assert _same(one.fills, many.fills, one.fills.columns) and one.slices.count() > 20
+
+
+def test_positions_are_shuffled_once_for_matching(spark):
+    """Wide rows that pass through many shuffles fill the disks."""
+    plan = build(spark, worked_example()).ledger._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning(pos") <= 1
+
+
 def _trade_dicts(spark, root):
     return [r.asDict() for r in jobs.trades(spark, root).collect()]
 
