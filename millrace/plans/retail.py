@@ -24,8 +24,8 @@ def _dim(spark, root, run_date):
 
 def _trailing(spark, root, run_date, lookback):
     dim = _dim(spark, root, run_date)
-    return R.trailing_sku_sales(scan_table(spark, root, "pos_sales"), dim,
-                                run_date, lookback), dim
+    return R.trailing_spans(scan_table(spark, root, "pos_sales"), dim,
+                            run_date, lookback), dim
 
 
 def dimension_as_of(spark: SparkSession, root: str,
@@ -49,7 +49,8 @@ def brand_name_lookup(spark: SparkSession, root: str,
 def trailing_sku_sales(spark: SparkSession, root: str, run_date=RUN_DATE,
                        lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """Net quantity per SKU, store and day over the prior seven days."""
-    return _trailing(spark, root, run_date, lookback)[0]
+    return R.trailing_sku_sales(scan_table(spark, root, "pos_sales"),
+                                _dim(spark, root, run_date), run_date, lookback)
 
 
 def store_sales_7d(spark: SparkSession, root: str, run_date=RUN_DATE,
@@ -82,9 +83,13 @@ def sizes_on_hand(spark: SparkSession, root: str, run_date=RUN_DATE,
                        "day_date", "stock", "sizes")
 
 
+def _complete_segments(spark, root, run_date, lookback):
+    return R.size_completeness(_segments(spark, root, run_date, lookback),
+                               scan_table(spark, root, "size_rules"))
+
+
 def _complete(spark, root, run_date, lookback):
-    return R.each_day(R.size_completeness(_segments(spark, root, run_date, lookback),
-                                          scan_table(spark, root, "size_rules")))
+    return R.each_day(_complete_segments(spark, root, run_date, lookback))
 
 
 def size_completeness(spark: SparkSession, root: str, run_date=RUN_DATE,
@@ -105,9 +110,7 @@ def size_gap_detail(spark: SparkSession, root: str, run_date=RUN_DATE,
 def size_break_trend(spark: SparkSession, root: str, run_date=RUN_DATE,
                      lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """How long style-colours stayed without core sizes, per store, brand and month."""
-    complete = R.size_completeness(_segments(spark, root, run_date, lookback),
-                                   scan_table(spark, root, "size_rules"))
-    return R.size_break_trend(R.broken_runs(complete))
+    return R.size_break_trend(R.broken_runs(_complete_segments(spark, root, run_date, lookback)))
 
 
 def size_break_sales_effect(spark: SparkSession, root: str, run_date=RUN_DATE,
@@ -140,14 +143,13 @@ def size_refill_sources(spark: SparkSession, root: str, run_date=RUN_DATE) -> Da
 def full_size_counts(spark: SparkSession, root: str, run_date=RUN_DATE,
                      lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """SKCs in stock and full-size SKCs at the report grain."""
-    return R.full_size_counts(_complete(spark, root, run_date, lookback))
+    return R.full_size_counts(_complete_segments(spark, root, run_date, lookback))
 
 
 def selling_out_of_stock(spark: SparkSession, root: str, run_date=RUN_DATE,
                          lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """Selling SKUs with a stock row at or below zero that day."""
-    trailing, _ = _trailing(spark, root, run_date, lookback)
-    return R.selling_out_of_stock(trailing,
+    return R.selling_out_of_stock(trailing_sku_sales(spark, root, run_date, lookback),
                                   scan_table(spark, root, "stock_intervals"),
                                   run_date, lookback)
 
@@ -156,10 +158,9 @@ def stockout_counts(spark: SparkSession, root: str, run_date=RUN_DATE,
                     lookback: int = R.DEFAULT_LOOKBACK) -> DataFrame:
     """Selling SKUs out of stock at the report grain."""
     trailing, dim = _trailing(spark, root, run_date, lookback)
-    sos = R.selling_out_of_stock(trailing,
-                                 scan_table(spark, root, "stock_intervals"),
-                                 run_date, lookback)
-    return R.stockout_counts(sos, dim)
+    out = R.out_of_stock_spans(trailing, scan_table(spark, root, "stock_intervals"),
+                               run_date, lookback)
+    return R.stockout_counts(out, dim)
 
 
 def build_report(spark: SparkSession, root: str, run_date=RUN_DATE,

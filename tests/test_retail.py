@@ -161,3 +161,31 @@ def test_selling_days_are_looked_up_in_whole_stock_intervals(spark):
     assert sorted((r.day_date, r.stock_qty) for r in out.collect()) == [
         (day(1), 0), (day(2), 0), (day(4), -2), (day(4), 0), (day(5), -2), (day(7), -2), (day(8), -2)]
     assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_report_counts_need_no_broadcast_catalogue_and_no_row_per_item_and_day(spark):
+    """Days are made at the report grain: one row for many items on the same day."""
+    skus = spark.createDataFrame([
+        Row(sku_sk=s, brand_code="b", category_code="c", big_class=None, product_year="2019",
+            product_quarter="Q3", gender="M", product_code=f"p{s}", color_code="red", size_code="M",
+            etl_begin=_d("2000-01-01"), etl_end=_d("9999-12-31")) for s in range(1, 41)],
+        "sku_sk long, brand_code string, category_code string, big_class string, product_year string, "
+        "product_quarter string, gender string, product_code string, color_code string, "
+        "size_code string, etl_begin date, etl_end date")
+    dim = R.dimension_as_of(skus, "2019-09-09")
+    sales = spark.createDataFrame(
+        [(s, 7, _d("2019-09-01"), 2) for s in range(1, 41)] + [(1, 7, _d("2019-09-03"), -2)],
+        "sku_sk long, store_sk long, sale_date date, sale_qty long")
+    stock = spark.createDataFrame([(s, 7, 0, _d("2019-09-04"), _d("2019-09-06")) for s in range(1, 41)],
+                                  "sku_sk long, stockorg_sk long, stock_qty long, "
+                                  "stock_date_begin date, stock_date_end date")
+    trailing = R.trailing_spans(sales, dim, "2019-09-09", lookback=30)
+    sold = R.store_sales_7d(trailing, dim)
+    out = R.stockout_counts(R.out_of_stock_spans(trailing, stock, "2019-09-09", lookback=30), dim)
+    assert [(r.day_date.day, r.last_7days_sales_qty, r.sku_count) for r in sold.orderBy("day_date").collect()] == [
+        (2, 80, 40), (3, 80, 40), *((d, 78, 39) for d in range(4, 9))]
+    assert [(r.day_date.day, r.sku_emptystock_count) for r in out.orderBy("day_date").collect()] == [(4, 39), (5, 39)]
+    for df in (sold, out):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan
+        assert plan.index("sequence(") < plan.index("Join")  # the plan is printed from its end
