@@ -371,6 +371,29 @@ def stockout_counts(out_of_stock: DataFrame, dim: DataFrame) -> DataFrame:
                          "sku_emptystock_count").select(*GRAIN, "sku_emptystock_count")
 
 
+def _report_totals(selling: DataFrame, complete: DataFrame,
+                   out_of_stock: DataFrame) -> DataFrame:
+    """Spans of days at the report grain with all counts of the report.
+
+    The changes of sales, sizes and stock-outs are summed together, so the counts
+    meet without a join by day. Rows with a null in the grain never match: sales and
+    sizes then stay apart, and stock-outs are left out.
+    """
+    grain, one = GRAIN[:-1], F.lit(1).cast("long")
+    full = F.coalesce("is_fullsize", F.lit(False)).cast("long")
+    parts = [(selling, {"sku_count": one, "last_7days_sales_qty": F.col("qty")}),
+             (complete, {"skc_count": one, "skc_fullsize_count": full}),
+             (out_of_stock, {"sku_emptystock_count": one})]
+    unmatched = F.greatest(*[F.col(c).isNull() for c in grain])
+    changes = [_changes(spans.withColumn("part", F.when(unmatched, n).otherwise(0)),
+                        [*grain, "part"], sums) for n, (spans, sums) in enumerate(parts, 1)]
+    together = changes[0].unionByName(changes[1], True).unionByName(changes[2], True)
+    totals = _running(together, [*grain, "part"], [c for _, sums in parts for c in sums])
+    counts = [F.when(F.col(next(iter(sums))) > 0, F.col(c)).alias(c) for _, sums in parts for c in sums]
+    return (totals.select(*grain, "first_day", "end_day", *counts)
+            .filter("sku_count is not null or skc_count is not null"))
+
+
 REPORT_COLUMNS = ["brand_code", "brand_name", "store_sk", "product_year",
                   "product_quarter", "big_class", "manager_org_code",
                   "last_7days_sales_qty", "skc_fullsize_count", "skc_count",
@@ -386,29 +409,25 @@ def broken_size_report(skus: DataFrame, stores: DataFrame, brands: DataFrame,
                        n: int = TRAILING_DAYS) -> DataFrame:
     """The whole report for one run date.
 
-    Sales and size metrics meet in a full outer join on the grain (null grain
-    values never match); stock-outs attach by a left join and stay null when
-    absent; brand name and managing unit come from their run-date snapshots by
-    inner joins, so two valid names give two rows and a missing one drops the
-    row.
+    Sales, size and stock-out counts meet on the grain (null grain values never
+    match) and stay null when absent; brand name and managing unit come from
+    their run-date snapshots by inner joins, so two valid names give two rows
+    and a missing one drops the row.
     """
     run_date = to_date(run_date)
     dim = dimension_as_of(skus, run_date)
     trailing = trailing_spans(sales, dim, run_date, lookback, n)
-    sales_g = store_sales_7d(trailing, dim)
     segments = size_segments(stock, dim, active_stores(stores, run_date),
                              run_date, lookback)
-    sizes_g = full_size_counts(size_completeness(segments, rules))
-    stockout_g = stockout_counts(
-        out_of_stock_spans(trailing, stock, run_date, lookback), dim)
+    totals = _report_totals(
+        trailing.filter(F.col("qty") > 0).join(_classes(dim), "sku_sk"),
+        size_completeness(segments, rules).withColumnRenamed("stockorg_sk", "store_sk"),
+        out_of_stock_spans(trailing, stock, run_date, lookback).join(_classes(dim), "sku_sk"))
     names = valid_lookup(brands, run_date,
                          ["brand_code", "brand_name"])
     mgrs = valid_lookup(managers, run_date,
                         ["store_sk", "manager_org_code"])
-    merged = (sales_g.join(sizes_g, GRAIN, "full")
-              .join(stockout_g, GRAIN, "left")
-              .join(names, "brand_code")
-              .join(mgrs, "store_sk"))
+    merged = each_day(totals.join(names, "brand_code").join(mgrs, "store_sk"))
     out = merged.withColumn("etl_time",
                             F.lit(run_ts).cast("timestamp"))
     for i in range(1, 6):
