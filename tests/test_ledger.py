@@ -270,3 +270,16 @@ def test_requeue_of_one_batch(spark, sf001):
     got = jobs.match_lots_requeue(spark, sf001)
     assert got.count() > 0
     assert got.where("taken <= 0 or left < 0").count() == 0
+
+
+def test_trades_delivered_once_are_not_shuffled(spark):
+    rows = [trade(i, "2019-01-02", 1, 1, 10) for i in range(1, 6)]
+    rows += [trade(2, "2019-01-02", 1, 7, 10, batchno="B3"), trade(2, "2019-01-02", 1, 6, 10, batchno="B2"),
+             trade(3, "2019-01-02", 1, 9, 10, tano="02")]
+    got, whole = (L.dedupe_stored_deliveries(frame(spark, rows), most) for most in (10, 0))
+    want = sorted([("01", "000001", 1), ("01", "000002", 7), ("01", "000003", 1), ("02", "000003", 9),
+                   ("01", "000004", 1), ("01", "000005", 1)])
+    for df in (got, whole):
+        assert sorted((r.tano, r.cserialno, r.shares) for r in df.collect()) == want
+    once, again = got._jdf.queryExecution().optimizedPlan().children().mkString("|||").split("|||")
+    assert "Aggregate" not in once and "Aggregate" in again
