@@ -9,7 +9,7 @@ share a word, those whose sketches differ in few enough bits are compared exactl
 
 Near copies of one text share words by the thousand. In each crowd they are
 compared with one member first, which mostly links them all; only members that
-stay apart are compared with each other.
+stay apart are compared with each other, by folded sketches that grow with the sets.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Bands end a fifth above their start: wider ones need more words than their
 # small sets do, narrower ones put more sets into two bands.
 _BAND = 1.2
-_SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("words", pa.list_(pa.int64()))]))
+# Words of a sketch that are folded into one, and the most words of a folded one.
+_FOLD, _FOLDED = 8, 32
+_SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("words", pa.list_(pa.int64())),
+                                ("folded", pa.list_(pa.int64()))]))
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
@@ -84,6 +87,13 @@ class Bands:
         return found
 
 
+def folded(sketch: np.ndarray) -> np.ndarray:
+    """A sketch in fewer words. Two of them, too, differ in at most as many bits as
+    the sets differ in shingles."""
+    words = min(_FOLDED, -(-sketch.size // _FOLD))
+    return np.bitwise_xor.reduceat(sketch, np.arange(words) * sketch.size // words)
+
+
 def _parities(hashes: np.ndarray) -> np.ndarray:
     """A sketch of 128 bits, as two numbers."""
     bits = np.bincount((hashes >> np.uint64(57)).astype(np.int64), minlength=128) % 2
@@ -104,7 +114,8 @@ def sketch_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             rows = []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py(), width)
-                found = [{"band": b, "words": w} for b, w in bands.sketches(hashes)]
+                found = [{"band": b, "words": w, "folded": folded(w)}
+                         for b, w in bands.sketches(hashes)]
                 rows.append((hashes.size, _identity(hashes), found,
                              *_parities(hashes).tolist()))
             if rows:
@@ -115,7 +126,8 @@ def sketch_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                      pa.array(high, pa.int64())],
                     names=["doc_id", "size", "node", "sketches", "low", "high"])
     return docs.mapInArrow(scan, "doc_id long, size long, node long, sketches array<struct<"
-                                 "band: int, words: array<long>>>, low long, high long")
+                                 "band: int, words: array<long>, folded: array<long>>>, "
+                                 "low long, high long")
 
 
 def _may_link(percent: int, size_a: Column, size_b: Column, apart: Column) -> Column:
@@ -130,6 +142,12 @@ def _short_sketches_may_link(percent: int) -> Column:
     return _may_link(percent, F.col("x.size"), F.col("y.size"), bits)
 
 
+def _bits_apart(one: Column, two: Column) -> Column:
+    """In how many bits two sketches of equally many words differ."""
+    bits = F.zip_with(one, two, lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``, ``band``) that their whole sketches let be
     similar."""
@@ -137,8 +155,7 @@ def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.struct("size", "sketches").alias(f"set_{name}"))
 
     words = lambda name: F.filter(f"set_{name}.sketches", lambda s: s["band"] == F.col("band"))[0]["words"]
-    bits = F.aggregate(F.zip_with(words("a"), words("b"), lambda v, w: F.bit_count(v.bitwiseXOR(w))),
-                       F.lit(0), lambda total, n: total + n)
+    bits = _bits_apart(words("a"), words("b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(_may_link(percent, F.col("set_a.size"), F.col("set_b.size"), bits))
             .select("a", "b"))
@@ -187,6 +204,27 @@ def _with_centres(crowds: DataFrame) -> DataFrame:
     return crowds.join(centres, "key")
 
 
+def pairs_across(crowds: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x``, ``y`` of a crowd that are not connected yet and may be similar.
+
+    The short sketch says little about large sets, so their folded sketches are
+    compared too.
+    """
+    placed = (crowds.join(roots, crowds.x.node == roots.node, "left")
+              .select("key", "band", "x", F.coalesce("root", "x.node").alias("root")))
+    split = (placed.groupBy("key").agg(F.min("root").alias("__least"), F.max("root").alias("__most"))
+             .where("__least < __most").select("key"))
+    sketches = sets.select("node", F.inline("sketches")).select("node", "band", "folded")
+    apart = placed.join(split, "key")
+    apart = stored(apart.join(sketches, (apart.x.node == sketches.node) & (apart.band == sketches.band))
+                   .select("key", apart.band, "x", "root", "folded"), "split_crowds")
+    others = apart.select("key", F.col("x").alias("y"), F.col("root").alias("other"),
+                          F.col("folded").alias("other_folded"))
+    near = _may_link(percent, F.col("x.size"), F.col("y.size"), _bits_apart("folded", "other_folded"))
+    return apart.join(others, (apart.key == others.key) & (apart.root < others.other)
+                      & _short_sketches_may_link(percent) & near)
+
+
 def link_similar_sets(rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets of :func:`sketch_sets`."""
     may_link = _short_sketches_may_link(percent)
@@ -209,13 +247,7 @@ def link_similar_sets(rows: DataFrame, docs: DataFrame, width: int, percent: int
 
     done, links = compare(named(_with_centres(crowds).where("x.node <> y.node").where(may_link)))
     roots = connected_components(links)
-    placed = (crowds.join(roots, crowds.x.node == roots.node, "left")
-              .select("key", "band", "x", F.coalesce("root", "x.node").alias("root")))
-    split = (placed.groupBy("key").agg(F.min("root").alias("__least"), F.max("root").alias("__most"))
-             .where("__least < __most").select("key"))
-    apart = stored(placed.join(split, "key"), "split_crowds")
-    others = apart.select("key", F.col("x").alias("y"), F.col("root").alias("other"))
-    more = apart.join(others, (apart.key == others.key) & (apart.root < others.other) & may_link)
+    more = pairs_across(crowds, roots, sets, percent)
     return links.union(compare(named(more).join(done, ["a", "b"], "left_anti"))[1])
 
 

@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.llm.similar_sets import Bands, similar_documents
+from millrace.llm.similar_sets import Bands, pairs_across, similar_documents, sketch_sets
 
 
 def shingles(text, width=3):
@@ -55,6 +56,18 @@ def test_a_large_crowd_without_links_stays_apart(spark):
     assert {tuple(r) for r in similar_documents(docs).collect()} == {(i, 158, i) for i in texts}
 
 
+def test_long_texts_that_only_resemble_each_other_make_no_pairs(spark):
+    """Four fifths of each made-up text are common to all, which is not enough."""
+    passage = " ".join(f"p{i}" for i in range(1600))
+    texts = [(i, f"{passage} {' '.join(f'own{i}x{k}' for k in range(200))}".encode()) for i in range(20)]
+    sets = sketch_sets(spark.createDataFrame(texts, "doc_id long, text binary"), 3, 90).cache()
+    crowd = sets.select(F.lit(1).alias("key"), F.struct("node", "size", "low", "high").alias("x"),
+                        F.inline("sketches")).select("key", "band", "x")
+    crowd = crowd.where(crowd.band == crowd.agg(F.min("band")).first()[0])
+    no_roots = spark.createDataFrame([], "node long, root long")
+    assert crowd.count() == 20 and pairs_across(crowd, no_roots, sets, 90).count() == 0
+
+
 def test_similar_sizes_share_a_band_with_enough_words():
     for percent in (70, 90, 95):
         bands = Bands(percent)
