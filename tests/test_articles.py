@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -58,6 +59,17 @@ def test_summaries_match_reference(spark, sf001):
     assert not bad, bad[:5]
 
 
+def test_texts_move_instead_of_their_tokens(spark, monkeypatch):
+    monkeypatch.setattr(E, "TASK_CHARS", 2)
+    docs = spark.createDataFrame([(1, "b a b"), (2, "a"), (3, None), (4, "1 2")], "doc_id long, text string")
+    weights = E.keyword_weights(docs)
+    assert {(r.doc_id, r.token): round(r.weight, 6) for r in weights.collect()} == {
+        (1, "a"): 0.231049, (1, "b"): 0.924196, (2, "a"): 0.693147}
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*n_tokens", plan)
+
+
 def test_listing_epoch_is_local_time(spark):
     # A made-up listing page for the test.
     pages = spark.createDataFrame([Row(
